@@ -1,0 +1,40 @@
+"""Joins that stay fast when one key holds a large share of the rows.
+
+``keyed_join`` broadcasts the right side only after counting it below a row
+limit; beyond it, the left side's rows are spread over ``salts`` buckets by a
+hash of the row and the right side is copied once per bucket, so a hot key is split
+over many tasks instead of landing in one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+DEFAULT_SALTS = 32
+
+
+def keyed_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Equi-join on column names; ``how`` is inner, left, left_semi or left_anti."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    on = list(on)
+    if right.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit:
+        return left.join(F.broadcast(right), on, how)
+    salt = "__salt"
+    # A hash of the whole row, not rand(): a retried task must rebuild the same buckets.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    salted_left = left.withColumn(salt, F.pmod(row_hash, F.lit(salts)).cast("int"))
+    salted_right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_left.join(salted_right, on + [salt], how).drop(salt)
