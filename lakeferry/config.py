@@ -124,20 +124,23 @@ def catalog_database_name(project: str, environment: str, schema_name: str) -> s
     return f"{project}_{environment}_{schema_name}".lower().replace("-", "_")
 
 
-def check_fleet(sources: Iterable[Source]) -> dict[str, str]:
+def check_fleet(
+    sources: Iterable[Source], declared_names: Iterable[str] | None = None, unique: bool = True
+) -> dict[str, str]:
     """Reasons why schemas cannot run, keyed by schema name.
 
-    A name declared more than once, an unsupported format or missing
+    A name declared more than once (among ``declared_names``, by default the
+    sources themselves, enabled or not), an unsupported format or missing
     credentials stop that schema before any table; the others still run.
     """
     sources = list(sources)
     counts: dict[str, int] = {}
-    for s in sources:
-        counts[s.name] = counts.get(s.name, 0) + 1
+    for name in declared_names if declared_names is not None else (s.name for s in sources):
+        counts[name] = counts.get(name, 0) + 1
     problems: dict[str, str] = {}
     for s in sources:
         reasons = []
-        if counts[s.name] > 1:
+        if unique and counts.get(s.name, 0) > 1:
             reasons.append("schema name declared more than once")
         if not is_safe_name(s.name):
             reasons.append("unsafe schema name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,18 @@ class TableResult:
     extraction_ts: dt.datetime | None
     status: str
     error: str | None = None
+    schema: T.StructType | None = field(default=None, repr=False, compare=False)
+
+    def row(self) -> tuple:
+        return (
+            self.source_schema, self.db_host, self.source_table, self.path, self.format,
+            self.row_count, self.extraction_ts, self.status, self.error,
+        )
 
 
 def manifest(spark: SparkSession, results: list[TableResult]) -> DataFrame:
     """Results as a DataFrame (a few rows of metadata per run)."""
-    return spark.createDataFrame([tuple(asdict(r).values()) for r in results], MANIFEST_SCHEMA)
+    return spark.createDataFrame([r.row() for r in results], MANIFEST_SCHEMA)
 
 
 def summarize(manifest_df: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def extract_table(
         path, rows = refresh_landed(spark, stamped, tgt, folder or source.name, table)
     else:
         path, rows = land(stamped, tgt, folder or source.name, table)
-    return TableResult(source.name, source.host, table, path, fmt, rows, at, OK)
+    return TableResult(source.name, source.host, table, path, fmt, rows, at, OK, schema=stamped.schema)
 
 
 def _failed(source: Source, table: str | None, fmt: str | None, exc: BaseException | str) -> TableResult:
@@ -125,26 +125,35 @@ def extract_all(
     max_parallel: int = 4,
     refresh: bool = False,
     on_landed: Callable[[TableResult], None] | None = None,
+    declared_names: Sequence[str] | None = None,
+    unique_names: bool = True,
 ) -> list[TableResult]:
     """Extract every schema, at most ``max_parallel`` at once.
 
-    A schema whose name is declared twice, whose format is unsupported or
-    which has no credentials fails before any table with one row whose
-    ``source_table`` is NULL.  Results keep the order of ``sources``.
+    A schema whose name is declared twice (in ``declared_names`` when given),
+    whose format is unsupported or which has no credentials fails before any
+    table with one row whose ``source_table`` is NULL.  With
+    ``unique_names=False`` repeated names run, one after another, since they
+    land in the same folders.  Results keep the order of ``sources``.
     """
-    problems = check_fleet(sources)
+    problems = check_fleet(sources, declared_names, unique_names)
+    groups: dict[str, list[int]] = {}
+    for i, s in enumerate(sources):
+        groups.setdefault(s.name, []).append(i)
 
-    def run(source: Source) -> list[TableResult]:
+    def run_one(source: Source) -> list[TableResult]:
         if source.name in problems:
             fmt = (source.format or "").lower() or None
             return [_failed(source, None, fmt, problems[source.name])]
-        return extract_schema(
-            spark, source, target, at, refresh=refresh, on_landed=on_landed
-        )
+        return extract_schema(spark, source, target, at, refresh=refresh, on_landed=on_landed)
+
+    def run_group(indexes: list[int]) -> list[tuple[int, list[TableResult]]]:
+        return [(i, run_one(sources[i])) for i in indexes]
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        per_source = list(pool.map(run, sources))
-    return [r for rs in per_source for r in rs]
+        done = [pair for part in pool.map(run_group, groups.values()) for pair in part]
+    done.sort(key=lambda pair: pair[0])
+    return [r for _, rs in done for r in rs]
 
 
 JOB_ARGUMENTS = (

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from lakeferry.config import Source, Target, check_name
 from lakeferry.operators.sinks import counted
 from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
-from lakeferry.sources.reading import read_table
+from lakeferry.sources.reading import read_table, source_bounds
 
 BATCH = "_batch"
 
@@ -203,6 +203,45 @@ def extract_incremental(
     return results
 
 
+def weekly_runs(start: dt.datetime, high, period: dt.timedelta) -> list[dt.datetime]:
+    """Ends of consecutive windows from ``start`` up to the first window that
+    starts after ``high`` (which therefore finds nothing new)."""
+    if high is None:
+        return []
+    k = 1 if high < start else int((high - start) // period) + 1
+    return [start + period * i for i in range(1, k + 2)]
+
+
+def backfill_incremental(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    target: Target,
+    cursor: str,
+    start: dt.datetime,
+    period: dt.timedelta = dt.timedelta(days=7),
+    *,
+    windows_per_commit: int = 4,
+    folder: str | None = None,
+) -> list[BatchResult]:
+    """Catch a large table up from empty state in cursor windows of ``period``.
+
+    Window k covers [start + (k-1)·period, start + k·period); the first also
+    takes every earlier cursor.  The windows up to the source's current
+    maximum are landed ``windows_per_commit`` at a time, each group followed
+    by its state commit, so a stopped backfill resumes after the last
+    committed window.
+    """
+    high = source_bounds(spark, source, table, cursor)[1]
+    runs = weekly_runs(start, high, period)
+    results: list[BatchResult] = []
+    for i in range(0, len(runs), max(1, windows_per_commit)):
+        results += extract_incremental(
+            spark, source, table, target, cursor, runs=runs[i : i + windows_per_commit], folder=folder
+        )
+    return results
+
+
 def read_after(
     spark: SparkSession,
     source: Source,
@@ -218,7 +257,7 @@ def read_after(
     df = read_table(spark, source, table)
     cols = [F.col(c) for c in cursor]
     types = [df.schema[c].dataType for c in cursor]
-    lits = [F.lit(v).cast(t) for v, t in zip(position, types)]
+    lits = [typed_literal(v, t) for v, t in zip(position, types)]
     cond = None
     for i in range(len(cols) - 1, -1, -1):
         term = cols[i] > lits[i]
