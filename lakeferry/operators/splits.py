@@ -131,26 +131,32 @@ def hot_values(df: DataFrame, column: str, by: str, min_share: float = 0.015) ->
     return shares.where(F.col("share_estimate") >= min_share).select(by, column, "share_estimate")
 
 
-def approx_distinct(df: DataFrame, columns: list[str], by: str, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: list[str], by: str, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Approximate distinct non-null values per group and column (HyperLogLog++).
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly in one
-    more pass (values compared by their canonical text), so small
-    cardinalities are never off.
+    The estimates are one small row per group.  Groups whose estimate is
+    below ``exact_below`` are recounted exactly in one more pass (values
+    compared by their canonical text), so small cardinalities are never off.
     """
-    est = df.groupBy(by).agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
-    stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    long = est.selectExpr(by, f"stack({len(columns)}, {stack}) AS (column_name, estimate)")
-    small = long.where(F.col("estimate") < exact_below).select(by, "column_name")
-    values = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
-    pairs = df.selectExpr(by, f"stack({len(columns)}, {values}) AS (column_name, value)")
-    exact = (
-        keyed_join(pairs, small, [by, "column_name"], "left_semi")
-        .groupBy(by, "column_name")
-        .agg(F.countDistinct("value").alias("__exact"))
+    spark = df.sparkSession
+    est = df.groupBy(by).agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns]).collect()
+    rows = {(r[by], c): int(r[c]) for r in est for c in columns}
+    small = {c: sorted({g for (g, col), n in rows.items() if col == c and n < exact_below}, key=str) for c in columns}
+    parts = [
+        df.where(F.col(by).isin(groups)).select(by, F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+        for c, groups in small.items()
+        if groups
+    ]
+    if parts:
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        for r in union.groupBy(by, "column_name").agg(F.countDistinct("v").alias("n")).collect():
+            rows[(r[by], r["column_name"])] = int(r["n"])
+    field = df.schema[by]
+    return spark.createDataFrame(
+        [(g, c, n) for (g, c), n in rows.items()], f"{by} {field.dataType.simpleString()}, column_name string, estimate bigint"
     )
-    out = long.join(exact, [by, "column_name"], "left")
-    return out.select(by, "column_name", F.coalesce("__exact", "estimate").cast("bigint").alias("estimate"))
 
 
 def approx_percentiles(df: DataFrame, value: str, by: list[str], probs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

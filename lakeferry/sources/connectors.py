@@ -215,7 +215,7 @@ class FrameConnector(Connector):
         )
 
     def read_predicates(self, spark, database, table, predicates):
+        # Each range is its own filtered scan (its own tasks), unioned without a shuffle.
         df = self.read_table(spark, database, table)
-        # Each range is one task, as one JDBC connection per range would be.
-        parts = [df.where(F.expr(p)).coalesce(1) for p in predicates]
+        parts = [df.where(F.expr(p)) for p in predicates]
         return reduce(DataFrame.unionAll, parts)
