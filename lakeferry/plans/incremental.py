@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +81,36 @@ def read_batches(spark: SparkSession, target: Target, folder: str, table: str) -
     return spark.read.parquet(path).where(F.col(BATCH) <= F.lit(last))
 
 
+def read_committed_batches(
+    spark: SparkSession, target: Target, folders: Sequence[str], table: str
+) -> DataFrame | None:
+    """Committed batches of one table for many schemas, in one read.
+
+    The state rows of all schemas are one small table; each schema's landed
+    rows are kept up to its last committed batch.
+    """
+    from lakeferry import storage
+
+    states = [state_path(target, f, table) for f in folders]
+    states = [p for p in states if storage.exists(spark, p)]
+    if not states:
+        return None
+    last = (
+        spark.read.schema(STATE_SCHEMA).parquet(*states)
+        .groupBy("source_schema")
+        .agg(F.max("batch").alias("__last"))
+    )
+    paths = [target.path(f, table) for f in folders if storage.exists(spark, target.path(f, table))]
+    # Partition folders of several tables cannot be inferred together; the batch
+    # number is taken from each file's path instead.
+    files = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/_batch=(\d+)/", 1).cast("int")
+    rows = files.withColumn(BATCH, batch)
+    # One row per schema in ``folders``: the broadcast side is bounded by the caller's list.
+    kept = rows.join(F.broadcast(last.withColumnRenamed("source_schema", SOURCE_SCHEMA)), SOURCE_SCHEMA)
+    return kept.where(F.col(BATCH) <= F.col("__last")).drop("__last")
+
+
 def cursor_text(col: Column, data_type: T.DataType) -> Column:
     """Cursor value as text; timestamps keep all six fraction digits."""
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
@@ -128,8 +157,11 @@ def extract_incremental(
     """
     folder = folder or source.name
     live = target.path(folder, table)
-    state = read_state(spark, target, folder, table)
-    last_batch, mark = _last_mark(state)
+    from lakeferry import storage
+
+    last_batch, mark = 0, None
+    if storage.exists(spark, state_path(target, folder, table)):
+        last_batch, mark = _last_mark(read_state(spark, target, folder, table))
 
     df = read_table(spark, source, table)
     field = df.schema[cursor]
@@ -140,11 +172,9 @@ def extract_incremental(
     if runs:
         runs = sorted(runs)
         cond = cond & (cur < typed_literal(runs[-1], field.dataType))
-        run_index = reduce(
-            lambda acc, r: acc + (cur >= typed_literal(r, field.dataType)).cast("int"),
-            runs[:-1],
-            F.lit(0),
-        )
+        # Index of the first run after the cursor: how many run instants lie at or below it.
+        instants = F.array(*[typed_literal(r, field.dataType) for r in runs[:-1]])
+        run_index = F.size(F.filter(instants, lambda r: r <= cur))
     else:
         run_index = F.lit(0)
     delta = df.where(cond).withColumn("__run", run_index)
