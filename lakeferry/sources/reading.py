@@ -80,7 +80,7 @@ def discover_tables(spark: SparkSession, source: Source) -> DataFrame:
 def discovered_names(spark: SparkSession, source: Source) -> list[str]:
     """Discovery result as a list (catalog metadata only, never table rows)."""
     names = [r[0] for r in discover_tables(spark, source).collect()]
-    # Python compares by code point, as the contract of discovery requires.
+    # Python compares strings by code point, the order tables are extracted in.
     return sorted(names)
 
 
