@@ -68,3 +68,16 @@ def describe_error(exc: BaseException) -> str:
     """First line of an error, without connection details."""
     text = f"{type(exc).__name__}: {exc}".splitlines()[0]
     return text[:500]
+
+
+def mark_failed(results: list[TableResult], failed: set[tuple[str, str]], reason: str) -> list[TableResult]:
+    """Results with the given (schema, table) pairs turned into failures."""
+    out = []
+    for r in results:
+        if (r.source_schema, r.source_table) in failed and r.status == OK:
+            r = TableResult(
+                r.source_schema, r.db_host, r.source_table, r.path, r.format, r.row_count,
+                r.extraction_ts, FAILED, reason, r.schema,
+            )
+        out.append(r)
+    return out
