@@ -30,15 +30,21 @@ def read_table(
     split_by: str | None = None,
     num_splits: int = 1,
     bounds: tuple | None = None,
+    cuts: Sequence | None = None,
 ) -> DataFrame:
     """All rows and columns of ``table`` with the types the source reports.
 
     With ``split_by`` and ``num_splits > 1`` the table is read as that many
     ranges in parallel; ``bounds`` defaults to the column's MIN and MAX,
-    computed inside the source.
+    computed inside the source.  ``cuts`` gives the range boundaries instead
+    (for example from ``operators.splits.quantile_boundaries`` on a skewed
+    column), one range per gap plus the two open ends.
     """
     check_name(table, "table name")
     connector = source.connector
+    if split_by and cuts:
+        column = connector.dialect.quote_name(split_by)
+        return connector.read_predicates(spark, source.database, table, boundary_predicates(column, sorted(set(cuts))))
     if not split_by or num_splits <= 1:
         return connector.read_table(spark, source.database, table)
     if bounds is None:

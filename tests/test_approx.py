@@ -111,3 +111,49 @@ def test_equal_width_plan_counts_every_row(spark, sf001):
     total = plan.groupBy().sum("row_count").first()[0]
     assert total == spark.read.parquet(f"{sf001}/src_ledger.parquet").count()
     assert isinstance(pd.DataFrame(plan.collect()), pd.DataFrame)
+
+
+def test_primary_key_check_matches_brute_force(spark, sf001):
+    from lakeferry.plans import catalog_reports
+
+    got = {(r.db_name, r.table_name): r for r in catalog_reports.primary_key_check(spark, sf001).collect()}
+    caps = spark.read.parquet(f"{sf001}/column_captures.parquet").toPandas().drop_duplicates()
+    names = {"accounts": "src_accounts", "ledger": "src_ledger", "audit_log": "src_audit_log"}
+    data = {t: spark.read.parquet(f"{sf001}/{n}.parquet").toPandas() for t, n in names.items()}
+    caps = caps[caps.table_name.isin(list(names))]
+    latest = caps[caps.captured_at == caps.groupby(["table_schema", "table_name"]).captured_at.transform("max")]
+    assert len(got) == latest[["table_schema", "table_name"]].drop_duplicates().shape[0]
+    for (db, t), g in latest.groupby(["table_schema", "table_name"]):
+        keys = list(g[g.column_key == "PRI"].sort_values("ordinal_position").column_name)
+        r = got[(db, t)]
+        assert list(r.key_columns) == keys
+        rows = data[t][data[t].db_name == db]
+        assert r.rows == len(rows)
+        hashable = rows.map(lambda v: v.hex() if isinstance(v, bytearray | bytes) else v)
+        assert r.repeat_rows == len(rows) - len(hashable.drop_duplicates())
+        if keys:
+            assert r.null_keys == int(rows[keys].isna().any(axis=1).sum())
+            counts = rows.groupby(keys, dropna=False).size()
+            assert r.repeated_keys == int((counts > 1).sum())
+        else:
+            assert (r.null_keys, r.repeated_keys) == (0, 0)
+
+
+def test_json_validation_on_accounts(spark, sf001):
+    from lakeferry.plans import source_checks
+
+    got = {(r.db_name, r.account_id): (r.reason, r.length) for r in source_checks.json_column_validation(spark, sf001).collect()}
+    acc = spark.read.parquet(f"{sf001}/src_accounts.parquet").select("db_name", "account_id", "profile_json").collect()
+    want = {}
+    for r in acc:
+        t = r.profile_json
+        if t is None:
+            continue
+        if t.strip(" \t\n\r") == "":
+            want[(r.db_name, r.account_id)] = ("empty", len(t))
+            continue
+        try:
+            json.loads(t, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            want[(r.db_name, r.account_id)] = ("invalid", len(t))
+    assert got == want

@@ -169,3 +169,16 @@ def test_csv_refuses_binary_columns(spark, scratch):
     df = spark.createDataFrame([(1, bytearray(b"\x00\xff"))], "i int, b binary")
     with pytest.raises(ValueError):
         write_csv(df, f"{scratch}/b")
+
+
+def test_split_scan_by_planned_cuts(spark, scratch):
+    from lakeferry.operators.splits import quantile_boundaries
+
+    rows = [(i, 1 if i % 3 == 0 else (None if i % 11 == 0 else i)) for i in range(1, 401)]
+    spark.createDataFrame(rows, "id bigint, k bigint").coalesce(1).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    src = Source("s", "d", FrameConnector(lambda db, t: df))
+    cuts = quantile_boundaries(df, "k", 8)
+    split = read_table(spark, src, "t", split_by="k", cuts=cuts)
+    assert split.exceptAll(df).count() == 0 and df.exceptAll(split).count() == 0
+    assert split.rdd.getNumPartitions() == len(set(cuts)) + 1
