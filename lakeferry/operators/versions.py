@@ -28,9 +28,14 @@ BATCH = "_batch"
 LINEAGE = (EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, BATCH)
 
 
-def version_order(cursor: str = CURSOR) -> Column:
-    """Ordering struct of versions: cursor (NULL lowest), batch, extraction instant."""
-    return F.struct(F.col(cursor), F.col(BATCH), F.col(EXTRACTION_TS))
+def version_order(cursor: str = CURSOR, content: Sequence[str] = ()) -> Column:
+    """Ordering struct of versions: cursor (NULL lowest), batch, extraction instant.
+
+    ``content`` columns break the remaining ties, so versions that tie but
+    differ are chosen the same way every time.
+    """
+    tie = [F.struct(*[F.col(c) for c in content])] if content else []
+    return F.struct(F.col(cursor), F.col(BATCH), F.col(EXTRACTION_TS), *tie)
 
 
 def row_columns(df: DataFrame) -> list[str]:
@@ -44,7 +49,7 @@ def newest_versions(df: DataFrame, key: Sequence[str] = KEY, cursor: str = CURSO
     others = [c for c in df.columns if c not in key]
     return (
         df.groupBy(*key)
-        .agg(F.max_by(F.struct(*others), version_order(cursor)).alias("__v"))
+        .agg(F.max_by(F.struct(*others), version_order(cursor, row_columns(df))).alias("__v"))
         .select(*key, "__v.*")
         .select(*df.columns)
     )
@@ -120,7 +125,9 @@ def history(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     key = list(key)
     cols = [c for c in row_columns(df) if c not in key]
     distinct = df.distinct()
-    order = [F.col(CURSOR).asc_nulls_first(), F.col(BATCH), F.col(EXTRACTION_TS)]
+    order = [F.col(CURSOR).asc_nulls_first(), F.col(BATCH), F.col(EXTRACTION_TS)] + [
+        F.col(c).asc_nulls_first() for c in row_columns(df)
+    ]
     w = Window.partitionBy(*key).orderBy(*order)
     content = F.struct(*[F.col(c) for c in cols])
     prev = F.lag(content).over(w)

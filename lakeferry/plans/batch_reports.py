@@ -59,9 +59,13 @@ def merge_account_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, store).select(*MERGED_COLUMNS)
 
 
-MERGE_ACCOUNT_BATCHES_SQL = r"""
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id
-                                        ORDER BY updated_at DESC NULLS LAST, _batch DESC, _extraction_ts DESC) AS rn
+_TIE_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in ("account_id",) + ACCOUNT_COLUMNS)
+_TIE_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in ("account_id",) + ACCOUNT_COLUMNS)
+_NEWEST_ORDER = f"updated_at DESC NULLS LAST, _batch DESC, _extraction_ts DESC, {_TIE_DESC}"
+_HISTORY_ORDER = f"updated_at ASC NULLS FIRST, _batch, _extraction_ts, {_TIE_ASC}"
+
+MERGE_ACCOUNT_BATCHES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id ORDER BY {_NEWEST_ORDER}) AS rn
            FROM landed_account_batches)
 SELECT _source_schema, account_id, db_name, status, is_active, balance, email, updated_at, _batch
 FROM r WHERE rn = 1 AND deleted_at IS NULL
@@ -87,7 +91,7 @@ def upsert_batch_into_current(spark: SparkSession, tables_dir: str) -> DataFrame
 def _newest_sql(where: str) -> str:
     return (
         "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id "
-        "ORDER BY updated_at DESC NULLS LAST, _batch DESC, _extraction_ts DESC) AS rn "
+        f"ORDER BY {_NEWEST_ORDER}) AS rn "
         f"FROM landed_account_batches WHERE {where}) WHERE rn = 1"
     )
 
@@ -179,12 +183,11 @@ ACCOUNT_HISTORY_SCD2_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM landed_account_batches),
 o AS (SELECT *, lag(struct_pack({", ".join(ACCOUNT_COLUMNS)})) OVER w AS prev,
              struct_pack({", ".join(ACCOUNT_COLUMNS)}) AS cur
-      FROM d WINDOW w AS (PARTITION BY _source_schema, account_id
-                          ORDER BY updated_at ASC NULLS FIRST, _batch, _extraction_ts)),
+      FROM d WINDOW w AS (PARTITION BY _source_schema, account_id ORDER BY {_HISTORY_ORDER})),
 k AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
 SELECT _source_schema, account_id, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
        lead(1) OVER w IS NULL AS is_current, deleted_at IS NOT NULL AS deleted, balance, status
-FROM k WINDOW w AS (PARTITION BY _source_schema, account_id ORDER BY updated_at ASC NULLS FIRST, _batch, _extraction_ts)
+FROM k WINDOW w AS (PARTITION BY _source_schema, account_id ORDER BY {_HISTORY_ORDER})
 """
 
 
@@ -194,11 +197,10 @@ def point_in_time_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.select("_source_schema", "account_id", "balance", "status", "updated_at")
 
 
-POINT_IN_TIME_ACCOUNTS_SQL = r"""
+POINT_IN_TIME_ACCOUNTS_SQL = f"""
 WITH c AS (SELECT * FROM landed_account_batches
            WHERE updated_at IS NULL OR updated_at <= TIMESTAMP '2024-02-15 00:00:00'),
-r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id
-                                   ORDER BY updated_at DESC NULLS LAST, _batch DESC, _extraction_ts DESC) AS rn FROM c)
+r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id ORDER BY {_NEWEST_ORDER}) AS rn FROM c)
 SELECT _source_schema, account_id, balance, status, updated_at FROM r
 WHERE rn = 1 AND (deleted_at IS NULL OR deleted_at > TIMESTAMP '2024-02-15 00:00:00')
 """

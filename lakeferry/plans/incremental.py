@@ -84,10 +84,12 @@ def read_batches(spark: SparkSession, target: Target, folder: str, table: str) -
 def read_committed_batches(
     spark: SparkSession, target: Target, folders: Sequence[str], table: str
 ) -> DataFrame | None:
-    """Committed batches of one table for many schemas, in one read.
+    """Committed batches of one table for many schema folders, in one read.
 
-    The state rows of all schemas are one small table; each schema's landed
-    rows are kept up to its last committed batch.
+    State rows and landed files are matched by the folder in their paths;
+    each folder's rows are kept up to its last committed batch.  Partition
+    folders of several tables cannot be inferred together, so the batch
+    number is also taken from each file's path.
     """
     from lakeferry import storage
 
@@ -95,20 +97,21 @@ def read_committed_batches(
     states = [p for p in states if storage.exists(spark, p)]
     if not states:
         return None
+    path = F.col("_metadata.file_path")
     last = (
         spark.read.schema(STATE_SCHEMA).parquet(*states)
-        .groupBy("source_schema")
+        .select(F.regexp_extract(path, r"/_state/([^/]+)/[^/]+/[^/]+$", 1).alias("__folder"), "batch")
+        .groupBy("__folder")
         .agg(F.max("batch").alias("__last"))
     )
     paths = [target.path(f, table) for f in folders if storage.exists(spark, target.path(f, table))]
-    # Partition folders of several tables cannot be inferred together; the batch
-    # number is taken from each file's path instead.
     files = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/_batch=(\d+)/", 1).cast("int")
-    rows = files.withColumn(BATCH, batch)
-    # One row per schema in ``folders``: the broadcast side is bounded by the caller's list.
-    kept = rows.join(F.broadcast(last.withColumnRenamed("source_schema", SOURCE_SCHEMA)), SOURCE_SCHEMA)
-    return kept.where(F.col(BATCH) <= F.col("__last")).drop("__last")
+    rows = files.withColumn(BATCH, F.regexp_extract(path, r"/_batch=(\d+)/", 1).cast("int")).withColumn(
+        "__folder", F.regexp_extract(path, r"/([^/]+)/[^/]+/_batch=\d+/", 1)
+    )
+    # One row per folder in ``folders``: the broadcast side is bounded by the caller's list.
+    kept = rows.join(F.broadcast(last), "__folder")
+    return kept.where(F.col(BATCH) <= F.col("__last")).drop("__last", "__folder")
 
 
 def cursor_text(col: Column, data_type: T.DataType) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.operators import versions
-from lakeferry.plans.batch_reports import MERGED_COLUMNS
+from lakeferry.plans.batch_reports import MERGE_ACCOUNT_BATCHES_SQL, MERGED_COLUMNS
 from lakeferry.plans.lake import table
 from lakeferry.streaming import jobs
 
@@ -91,10 +91,4 @@ FROM run_log WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) <> 'ok'
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
-STREAM_ACCOUNT_UPSERTS_SQL = r"""
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id
-                                        ORDER BY updated_at DESC NULLS LAST, _batch DESC, _extraction_ts DESC) AS rn
-           FROM landed_account_batches)
-SELECT _source_schema, account_id, db_name, status, is_active, balance, email, updated_at, _batch
-FROM r WHERE rn = 1 AND deleted_at IS NULL
-"""
+STREAM_ACCOUNT_UPSERTS_SQL = MERGE_ACCOUNT_BATCHES_SQL
