@@ -119,7 +119,9 @@ def latest_success_per_day(run_log: DataFrame) -> DataFrame:
         "run_day", utc_date(F.col("started_at"))
     )
     return ok.groupBy("source_schema", "source_table", "run_day").agg(
-        F.max_by(F.struct("rows_written", "started_at", "run_id", "path"), F.struct("started_at", "run_id")).alias("k")
+        F.max_by(
+            F.struct("rows_written", "bytes_written", "started_at", "run_id", "path"), F.struct("started_at", "run_id")
+        ).alias("k")
     ).select("source_schema", "source_table", "run_day", "k.*")
 
 
@@ -151,3 +153,18 @@ def stale_landed_tables(run_log: DataFrame, fleet: DataFrame, catalog: DataFrame
     return stale.select(
         "source_schema", "source_table", F.col("k.started_at").alias("last_ok_start"), F.col("k.path").alias("last_path")
     )
+
+
+def landed_volume(run_log: DataFrame) -> DataFrame:
+    """Per schema and UTC run day: tables landed, rows and bytes written.
+
+    Each table counts once per day (its last success).  Bytes are summed over
+    the attempts that reported them; ``unknown_bytes`` counts those that did not.
+    """
+    days = latest_success_per_day(run_log)
+    return days.groupBy("source_schema", "run_day").agg(
+        F.count(F.lit(1)).alias("tables"),
+        F.coalesce(F.sum("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum("bytes_written"), F.lit(0)).cast("bigint").alias("bytes_written"),
+        F.count_if(F.col("bytes_written").isNull()).alias("unknown_bytes"),
+    )

@@ -111,3 +111,25 @@ def key_check(data: DataFrame, key_columns: list[str]) -> DataFrame:
     else:
         stats = rows.withColumn("null_keys", F.lit(0).cast("bigint")).withColumn("repeated_keys", F.lit(0).cast("bigint"))
     return stats.select("db_name", "rows", "null_keys", "repeated_keys", "repeat_rows")
+
+
+def csv_compatibility(captures: DataFrame) -> DataFrame:
+    """Per table of the latest capture: can it land as CSV?
+
+    CSV holds no binary values, so any column landing as ``binary`` (bit(n>1),
+    binary, varbinary, blobs) rules CSV out for the table.
+    """
+    typed = map_column_types(captures)
+    binary = F.col("lake_type") == "binary"
+    per_table = typed.groupBy(*TABLE).agg(
+        F.count(F.lit(1)).alias("columns"),
+        F.count_if(binary).alias("binary_columns"),
+        F.array_sort(F.collect_list(F.when(binary, F.struct("ordinal_position", "column_name")))).alias("__b"),
+    )
+    return per_table.select(
+        *TABLE,
+        "columns",
+        "binary_columns",
+        F.transform("__b", lambda x: x["column_name"]).alias("binary_column_names"),
+        (F.col("binary_columns") == 0).alias("csv_safe"),
+    )

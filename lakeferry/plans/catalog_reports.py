@@ -277,3 +277,18 @@ def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key_columns",
         *[F.coalesce(c, zero).alias(c) for c in ("rows", "null_keys", "repeated_keys", "repeat_rows")],
     )
+
+
+def csv_type_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source tables may land as CSV, judged by the lake types of their latest columns."""
+    return schema_ops.csv_compatibility(table(spark, tables_dir, "column_captures"))
+
+
+CSV_TYPE_COMPATIBILITY_SQL = r"""
+WITH t AS (""" + MAP_COLUMN_TYPES_SQL + r""")
+SELECT table_schema, table_name, count(*) AS columns,
+       count(*) FILTER (WHERE lake_type = 'binary') AS binary_columns,
+       coalesce(list(column_name ORDER BY ordinal_position) FILTER (WHERE lake_type = 'binary'), []) AS binary_column_names,
+       count(*) FILTER (WHERE lake_type = 'binary') = 0 AS csv_safe
+FROM t GROUP BY table_schema, table_name
+"""

@@ -146,3 +146,21 @@ def extraction_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame
 def volume_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed daily row counts that break the table's recent pattern."""
     return models.volume_anomalies(table(spark, tables_dir, "run_log"))
+
+
+def landed_volume_by_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables, rows and bytes landed per schema and UTC run day (last success per table)."""
+    return runlog.landed_volume(table(spark, tables_dir, "run_log"))
+
+
+LANDED_VOLUME_BY_SCHEMA_SQL = r"""
+WITH ok AS (SELECT *, CAST(timezone('UTC', started_at) AS DATE) AS run_day
+            FROM run_log WHERE lower(status) = 'ok' AND source_table IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY source_schema, source_table, run_day
+                                   ORDER BY started_at DESC, run_id DESC) AS rn FROM ok)
+SELECT source_schema, run_day, count(*) AS tables,
+       CAST(coalesce(sum(rows_written), 0) AS BIGINT) AS rows_written,
+       CAST(coalesce(sum(bytes_written), 0) AS BIGINT) AS bytes_written,
+       count(*) FILTER (WHERE bytes_written IS NULL) AS unknown_bytes
+FROM k WHERE rn = 1 GROUP BY source_schema, run_day
+"""
