@@ -160,20 +160,20 @@ def cursor_gaps(tables: dict[str, DataFrame], cursor: str = "updated_at", create
 def reconcile(source: DataFrame, landed: DataFrame, by: list[str]) -> DataFrame:
     """Compare two tables as multisets per ``by`` group.
 
-    Counts of every distinct row are compared, so repeats count: ``missing``
-    source rows not matched in the lake, ``extra`` landed rows not in the source.
+    Source rows are tagged (1, 0) and landed rows (0, 1); one grouping over
+    every column (NULLs equal NULLs) gives each distinct row's count on both
+    sides, so repeats count.  ``missing``: source rows not matched in the
+    lake; ``extra``: landed rows not in the source.  One shuffle, with
+    map-side combining of repeated rows.
     """
     cols = [F.col(f"`{c}`") for c in source.columns]
-    s = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("__s"))
-    lcols = [F.col(f"`{c}`") for c in source.columns]
-    lnd = landed.select(*lcols).groupBy(*lcols).agg(F.count(F.lit(1)).alias("__l"))
-    joined = s.join(lnd, [s[f"`{c}`"].eqNullSafe(lnd[f"`{c}`"]) for c in source.columns], "full")
-    group = [F.coalesce(s[f"`{b}`"], lnd[f"`{b}`"]).alias(b) for b in by]
-    sc = F.coalesce(F.col("__s"), F.lit(0))
-    lc = F.coalesce(F.col("__l"), F.lit(0))
-    return joined.groupBy(*group).agg(
-        F.sum(sc).cast("bigint").alias("source_rows"),
-        F.sum(lc).cast("bigint").alias("landed_rows"),
-        F.sum(F.greatest(sc - lc, F.lit(0))).cast("bigint").alias("missing"),
-        F.sum(F.greatest(lc - sc, F.lit(0))).cast("bigint").alias("extra"),
+    tagged = source.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__l")).unionByName(
+        landed.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__l"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("__s").alias("__s"), F.sum("__l").alias("__l"))
+    return per_row.groupBy(*by).agg(
+        F.sum("__s").cast("bigint").alias("source_rows"),
+        F.sum("__l").cast("bigint").alias("landed_rows"),
+        F.sum(F.greatest(F.col("__s") - F.col("__l"), F.lit(0))).cast("bigint").alias("missing"),
+        F.sum(F.greatest(F.col("__l") - F.col("__s"), F.lit(0))).cast("bigint").alias("extra"),
     )

@@ -157,3 +157,10 @@ def test_json_validation_on_accounts(spark, sf001):
         except ValueError:
             want[(r.db_name, r.account_id)] = ("invalid", len(t))
     assert got == want
+
+
+def test_reconcile_counts_missing_and_extra_repeats(spark):
+    src = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("b", 2)], "db string, v int")
+    landed = spark.createDataFrame([("a", 1), ("a", None), ("a", None), ("b", 3)], "db string, v int")
+    got = {r.db: (r.source_rows, r.landed_rows, r.missing, r.extra) for r in quality.reconcile(src, landed, ["db"]).collect()}
+    assert got == {"a": (3, 3, 1, 1), "b": (1, 1, 1, 1)}
