@@ -25,13 +25,21 @@ def keyed_join(
     *,
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
     salts: int = DEFAULT_SALTS,
+    skewed_left: bool = True,
 ) -> DataFrame:
-    """Equi-join on column names; ``how`` is inner, left, left_semi or left_anti."""
+    """Equi-join on column names; ``how`` is inner, left, left_semi or left_anti.
+
+    ``skewed_left=False`` says the left side holds each key at most a few
+    times (for example distinct keys), so beyond the broadcast limit a plain
+    shuffle join is used without salting.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     on = list(on)
     if right.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit:
         return left.join(F.broadcast(right), on, how)
+    if not skewed_left:
+        return left.join(right, on, how)
     salt = "__salt"
     # A hash of the whole row, not rand(): a retried task must rebuild the same buckets.
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])

@@ -24,7 +24,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: list[str], ref: str) -> Da
     """
     refs = child.where(F.col(ref).isNotNull()).select(*key[:-1], F.col(ref).alias(key[-1])).distinct()
     parents = parent.select(*key).distinct()
-    missing = keyed_join(refs, parents, key, "left_anti").withColumnRenamed(key[-1], ref)
+    missing = keyed_join(refs, parents, key, "left_anti", skewed_left=False).withColumnRenamed(key[-1], ref)
     return keyed_join(child, missing, [*key[:-1], ref], "left_semi")
 
 

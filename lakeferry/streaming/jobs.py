@@ -133,23 +133,57 @@ def failure_alerts_stream(rows: DataFrame, output: str, deliveries: str, checkpo
     run_to_end(query)
 
 
-def upsert_stream(rows: DataFrame, store: str, checkpoint: str, key: Sequence[str] = versions.KEY) -> None:
+BUCKET = "_bucket"
+
+
+def _bucket_versions(spark: SparkSession, store: str, below: int | None = None) -> dict[int, int]:
+    """Latest committed micro-batch of every bucket (epochs below ``below`` only)."""
+    latest: dict[int, int] = {}
+    for name in storage.list_dirs(spark, store):
+        if not name.startswith("epoch="):
+            continue
+        epoch = int(name.split("=", 1)[1])
+        if (below is not None and epoch >= below) or not storage.exists(spark, f"{store}/{name}/_SUCCESS"):
+            continue
+        for sub in storage.list_dirs(spark, f"{store}/{name}"):
+            if sub.startswith(f"{BUCKET}="):
+                b = int(sub.split("=", 1)[1])
+                latest[b] = max(latest.get(b, -1), epoch)
+    return latest
+
+
+def _read_buckets(spark: SparkSession, store: str, versions_by_bucket: dict[int, int]) -> DataFrame | None:
+    paths = [f"{store}/epoch={e}/{BUCKET}={b}" for b, e in sorted(versions_by_bucket.items())]
+    if not paths:
+        return None
+    return spark.read.option("basePath", store).parquet(*paths).drop("epoch")
+
+
+def upsert_stream(
+    rows: DataFrame, store: str, checkpoint: str, key: Sequence[str] = versions.KEY, buckets: int = 32
+) -> None:
     """Keep a current-state table up to date from streamed landed batches.
 
-    Micro-batch ``e`` writes ``<store>/version=<e>``: the newest version per
-    key over the previous committed version and the batch, soft-deleted keys
-    kept as tombstones so late rows stay stale.  A replayed micro-batch
-    rebuilds the same version from the same inputs.
+    The state is split into ``buckets`` by a hash of the key.  Micro-batch
+    ``e`` rewrites only the buckets its keys fall in, as
+    ``<store>/epoch=<e>/_bucket=<b>/``: the newest version per key over the
+    bucket's previous committed version and the batch, soft-deleted keys kept
+    as tombstones so late rows stay stale.  A replayed micro-batch rebuilds
+    the same folder from the same inputs.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        found = [int(n.split("=", 1)[1]) for n in storage.list_dirs(spark, store) if n.startswith("version=")]
-        done = [v for v in found if v < epoch_id and storage.exists(spark, f"{store}/version={v}/_SUCCESS")]
-        merged = batch
-        if done:
-            merged = spark.read.parquet(f"{store}/version={max(done)}").unionByName(batch)
-        versions.newest_versions(merged, key).write.mode("overwrite").parquet(f"{store}/version={epoch_id}")
+        hashed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
+        touched = [r[0] for r in hashed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        previous = _bucket_versions(spark, store, below=epoch_id)
+        prior = _read_buckets(spark, store, {b: previous[b] for b in touched if b in previous})
+        merged = hashed if prior is None else prior.unionByName(hashed)
+        newest = versions.newest_versions(merged.drop(BUCKET), key)
+        out = newest.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{store}/epoch={epoch_id}")
 
     query = (
         rows.writeStream.foreachBatch(merge)
@@ -161,6 +195,6 @@ def upsert_stream(rows: DataFrame, store: str, checkpoint: str, key: Sequence[st
 
 
 def read_current_state(spark: SparkSession, store: str) -> DataFrame:
-    found = [int(n.split("=", 1)[1]) for n in storage.list_dirs(spark, store) if n.startswith("version=")]
-    done = [v for v in found if storage.exists(spark, f"{store}/version={v}/_SUCCESS")]
-    return spark.read.parquet(f"{store}/version={max(done)}").where(F.col("deleted_at").isNull())
+    """The current-state table: every bucket at its latest committed version, live keys only."""
+    state = _read_buckets(spark, store, _bucket_versions(spark, store))
+    return state.drop(BUCKET).where(F.col("deleted_at").isNull())
