@@ -8,7 +8,7 @@ that goes into SQL.  Credentials travel with the source but never appear in
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import TYPE_CHECKING, Any
 
@@ -30,7 +30,9 @@ class Source:
     """One source schema: where its tables are read from and what to copy.
 
     ``tables`` empty means every base table, found by discovery.  ``format``
-    overrides the target's landing format for this schema.
+    overrides the target's landing format for this schema.  ``splits`` maps
+    a table to ``(split column, number of ranges)`` so large tables are read
+    in parallel ranges, one read task (and connection) per range.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Source:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     format: str | None = None
+    splits: Mapping[str, tuple[str, int]] = field(default_factory=dict, repr=False, hash=False, compare=False)
 
     def table_list(self) -> list[str]:
         return clean_table_list(self.tables)

@@ -62,6 +62,8 @@ def extract_table(
     fmt = normalize_format(tgt.format)
     at = at or _now()
     check_name(table, "table name")
+    if split_by is None and table in source.splits:
+        split_by, num_splits = source.splits[table]
     df = read_table(spark, source, table, split_by=split_by, num_splits=num_splits)
     stamped = stamp(df, source.name, table, at)
     if refresh:

@@ -138,6 +138,36 @@ def _last_mark(state: DataFrame) -> tuple[int, str | None]:
     return int(row["batch"]), row["cursor_values"][0]
 
 
+def delta_rows(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    cursor: str,
+    mark: str | None,
+    runs: Sequence[dt.datetime] | None = None,
+) -> tuple[DataFrame, T.StructField]:
+    """Rows beyond the committed ``mark`` (and before the last run, if any),
+    with ``__run``: the index of the first run after each row's cursor.
+
+    The cursor comparisons are plain column predicates, so they reach the
+    source (the JDBC ``WHERE`` or the Parquet scan's pushed filters).
+    """
+    df = read_table(spark, source, table)
+    field = df.schema[cursor]
+    cur = F.col(cursor)
+    cond = cur.isNotNull()
+    if mark is not None:
+        cond = cond & (cur > F.lit(mark).cast(field.dataType))
+    run_index = F.lit(0)
+    if runs:
+        runs = sorted(runs)
+        cond = cond & (cur < typed_literal(runs[-1], field.dataType))
+        # Index of the first run after the cursor: how many run instants lie at or below it.
+        instants = F.array(*[typed_literal(r, field.dataType) for r in runs[:-1]])
+        run_index = F.size(F.filter(instants, lambda r: r <= cur))
+    return df.where(cond).withColumn("__run", run_index), field
+
+
 def extract_incremental(
     spark: SparkSession,
     source: Source,
@@ -158,29 +188,17 @@ def extract_incremental(
     (taken as UTC), and rows at or after the last run wait for a later run.
     Batch numbers count non-empty runs only.
     """
-    folder = folder or source.name
-    live = target.path(folder, table)
     from lakeferry import storage
 
+    folder = folder or source.name
+    live = target.path(folder, table)
     last_batch, mark = 0, None
     if storage.exists(spark, state_path(target, folder, table)):
         last_batch, mark = _last_mark(read_state(spark, target, folder, table))
 
-    df = read_table(spark, source, table)
-    field = df.schema[cursor]
+    delta, field = delta_rows(spark, source, table, cursor, mark, runs)
     cur = F.col(cursor)
-    cond = cur.isNotNull()
-    if mark is not None:
-        cond = cond & (cur > F.lit(mark).cast(field.dataType))
-    if runs:
-        runs = sorted(runs)
-        cond = cond & (cur < typed_literal(runs[-1], field.dataType))
-        # Index of the first run after the cursor: how many run instants lie at or below it.
-        instants = F.array(*[typed_literal(r, field.dataType) for r in runs[:-1]])
-        run_index = F.size(F.filter(instants, lambda r: r <= cur))
-    else:
-        run_index = F.lit(0)
-    delta = df.where(cond).withColumn("__run", run_index)
+    runs = sorted(runs) if runs else None
 
     # Fix the high mark of each run at the source (one small row per run).
     stats = (

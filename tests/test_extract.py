@@ -182,3 +182,16 @@ def test_split_scan_by_planned_cuts(spark, scratch):
     split = read_table(spark, src, "t", split_by="k", cuts=cuts)
     assert split.exceptAll(df).count() == 0 and df.exceptAll(split).count() == 0
     assert split.rdd.getNumPartitions() == len(set(cuts)) + 1
+
+
+def test_schema_runs_use_per_table_splits(spark, scratch):
+    rows = [(i, i % 5) for i in range(200)]
+    spark.createDataFrame(rows, "id bigint, k bigint").coalesce(1).write.parquet(f"{scratch}/src")
+    df = spark.read.parquet(f"{scratch}/src")
+    src = Source("s", "d", FrameConnector(lambda db, t: df), tables=("t",), password="", splits={"t": ("id", 4)})
+    target = Target(f"{scratch}/lake", options={"maxRecordsPerFile": 30})
+    [result] = jobs.extract_schema(spark, src, target, AT)
+    assert result.row_count == 200
+    landed = read_landed(spark, target, "s", "t")
+    assert landed.count() == 200
+    assert landed.inputFiles().__len__() >= 7

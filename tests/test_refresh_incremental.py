@@ -111,3 +111,13 @@ def test_backfill_windows(spark, scratch):
     )
     assert [(b.batch, b.row_count) for b in res] == [(1, 2), (2, 1)]
     assert incremental.weekly_runs(t(2024, 1, 1), t(2024, 1, 20), dt.timedelta(days=7))[-1] == t(2024, 1, 29)
+
+
+def test_cursor_filter_is_pushed_to_the_scan(spark, scratch):
+    t = dt.datetime
+    _ledger(spark, [(1, t(2024, 1, 1, 9)), (2, t(2024, 1, 5, 9))]).write.parquet(f"{scratch}/src")
+    src = _source(spark.read.parquet(f"{scratch}/src"))
+    delta, _ = incremental.delta_rows(spark, src, "t", "updated_at", "2024-01-01 09:00:00", [t(2024, 1, 3), t(2024, 1, 6)])
+    plan = delta._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(updated_at" in plan and "LessThan(updated_at" in plan
+    assert [r.id for r in delta.collect()] == [2]
