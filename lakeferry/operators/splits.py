@@ -76,44 +76,70 @@ def quantile_plan(df: DataFrame, column: str, n: int) -> DataFrame:
     return ranges_by_boundaries(df, column, quantile_boundaries(df, column, n))
 
 
+def _halves(lo: int, hi: int) -> list[tuple[int, int]]:
+    m = (lo + hi) // 2
+    return [(lo, m), (m + 1, hi)]
+
+
 def halving_plan(df: DataFrame, column: str, parts: int = 64) -> DataFrame:
     """Split [min, max] by repeated halving until each range holds at most
     ceil(N / parts) rows or a single value; empty ranges are dropped.
 
-    Values are first reduced to (value, count) pairs, then each level of the
-    halving is one aggregate over those pairs with one conditional sum per
-    child range (at most 2·parts ranges are open at a level).
+    The halving tree is fixed by the root range, so it is computed in one
+    distributed pass: values are reduced to (value, count) pairs, each value
+    walks down its path of halvings (m = floor((lo + hi) / 2), left when
+    value <= m), rows are counted per tree node, and a node is a final range
+    when it is small enough or holds one value while its parent was too
+    large.  Only the root's bounds and size reach the driver.
     """
-    spark = df.sparkSession
     c = F.col(column)
-    counts = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n")).cache()
-    try:
-        top = counts.agg(F.sum("n").alias("N"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        final: list[tuple[int, int, int]] = []
-        if top["N"]:
-            limit = math.ceil(top["N"] / parts)
-            level = [(int(top["lo"]), int(top["hi"]), int(top["N"]))]
-            while level:
-                split = []
-                for lo, hi, cnt in level:
-                    if cnt > limit and lo < hi:
-                        m = (lo + hi) // 2
-                        split += [(lo, m), (m + 1, hi)]
-                    elif cnt > 0:
-                        final.append((lo, hi, cnt))
-                if not split:
-                    break
-                sums = counts.agg(
-                    *[
-                        F.sum(F.when((F.col("v") >= a) & (F.col("v") <= b), F.col("n"))).alias(f"c{i}")
-                        for i, (a, b) in enumerate(split)
-                    ]
-                ).first()
-                level = [(a, b, int(sums[i] or 0)) for i, (a, b) in enumerate(split)]
-        final.sort()
-        return spark.createDataFrame(final, "lower bigint, upper bigint, row_count bigint")
-    finally:
-        counts.unpersist()
+    counts = df.where(c.isNotNull()).groupBy(c.cast("bigint").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.agg(F.sum("n").alias("N"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if not top["N"]:
+        return df.sparkSession.createDataFrame([], "lower bigint, upper bigint, row_count bigint")
+    limit = math.ceil(top["N"] / parts)
+    lo0, hi0 = int(top["lo"]), int(top["hi"])
+    depth = (hi0 - lo0).bit_length() + 1
+
+    def node(lo, hi):
+        return F.struct(lo.cast("bigint").alias("lo"), hi.cast("bigint").alias("hi"))
+
+    def step(path, _):
+        last = F.element_at(path, -1)
+        lo, hi = last["lo"], last["hi"]
+        mid = F.shiftright(lo + hi, 1)
+        nxt = F.when(lo == hi, last).when(F.col("v") <= mid, node(lo, mid)).otherwise(node(mid + 1, hi))
+        return F.concat(path, F.array(nxt))
+
+    root = F.array(node(F.lit(lo0), F.lit(hi0)))
+    walked = counts.withColumn("__path", F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, step))
+    path = F.col("__path")
+    entries = F.filter(
+        F.transform(
+            path,
+            lambda x, i: F.struct(
+                i.alias("d"),
+                x["lo"].alias("lo"),
+                x["hi"].alias("hi"),
+                F.when(i > 0, F.element_at(path, i)["lo"]).alias("plo"),
+                F.when(i > 0, F.element_at(path, i)["hi"]).alias("phi"),
+            ),
+        ),
+        lambda e: e["plo"].isNull() | (e["plo"] < e["phi"]),
+    )
+    nodes = (
+        walked.select(F.explode(entries).alias("e"), "n")
+        .groupBy("e.d", "e.lo", "e.hi", "e.plo", "e.phi")
+        .agg(F.sum("n").alias("cnt"))
+    )
+    parents = nodes.select((F.col("d") + 1).alias("d"), F.col("lo").alias("plo"), F.col("hi").alias("phi"), F.col("cnt").alias("pcnt"))
+    joined = nodes.join(parents, ["d", "plo", "phi"], "left")
+    final = joined.where(
+        (F.col("cnt") > 0)
+        & ((F.col("cnt") <= limit) | (F.col("lo") == F.col("hi")))
+        & ((F.col("d") == 0) | (F.col("pcnt") > limit))
+    )
+    return final.select(F.col("lo").alias("lower"), F.col("hi").alias("upper"), F.col("cnt").cast("bigint").alias("row_count"))
 
 
 def hot_values(df: DataFrame, column: str, by: str, min_share: float = 0.015) -> DataFrame:
