@@ -1,7 +1,10 @@
-"""Every lake job with reference SQL, checked against DuckDB over the sf0.01 tables."""
+"""Every lake job with reference SQL, checked against DuckDB over the sf0.01
+tables and over the odd tables (NULLs, repeated rows and keys) when present."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,17 +21,26 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_sql(spark, sf001, con, mod, name):
-    df = getattr(mod, name)(spark, sf001)
+def test_job_matches_sql(spark, tables, mod, name):
+    path, con = tables
+    df = getattr(mod, name)(spark, path)
     assert assert_same(df, con, getattr(mod, f"{name.upper()}_SQL")) >= 0
 
 
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
 def test_stream_landing_rows(spark, sf001, con):
     landed = stream_jobs.stream_ledger_landing(spark, sf001)
     assert landed.where(F.col("_extraction_ts").isNull()).count() == 0
