@@ -138,6 +138,8 @@ def extract_all(
     ``unique_names=False`` repeated names run, one after another, since they
     land in the same folders.  Results keep the order of ``sources``.
     """
+    if not sources:
+        raise ConfigError("a fleet needs at least one schema")
     problems = check_fleet(sources, declared_names, unique_names)
     groups: dict[str, list[int]] = {}
     for i, s in enumerate(sources):

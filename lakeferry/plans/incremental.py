@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.config import Source, Target, check_name
+from lakeferry.config import ConfigError, Source, Target, check_name
 from lakeferry.operators.sinks import counted
 from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
 from lakeferry.sources.reading import read_table, source_bounds
@@ -192,6 +192,8 @@ def extract_incremental(
 
     folder = folder or source.name
     live = target.path(folder, table)
+    if storage.holds_snapshot(spark, live):
+        raise ConfigError(f"{live} holds a snapshot; incremental batches need a folder of their own")
     last_batch, mark = 0, None
     if storage.exists(spark, state_path(target, folder, table)):
         last_batch, mark = _last_mark(read_state(spark, target, folder, table))

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import storage
-from lakeferry.config import Target
+from lakeferry.config import ConfigError, Target
 from lakeferry.operators.sinks import counted, write_snapshot
 from lakeferry.sources.landed import read_landed_path
 
@@ -54,6 +54,8 @@ def refresh_landed(
 ) -> tuple[str, int]:
     """Stage, check, swap.  Returns (live path, rows written)."""
     live, staging_root, previous_root = side_paths(target, folder, table)
+    if storage.holds_batches(spark, live):
+        raise ConfigError(f"{live} holds incremental batches; a snapshot refresh would replace them")
     recover(spark, target, folder, table)
     run = _run_id()
     staged = f"{staging_root}/{run}"

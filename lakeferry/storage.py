@@ -69,3 +69,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def holds_batches(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds incremental batch folders (``_batch=<n>``)."""
+    return any(name.startswith("_batch=") for name in list_dirs(spark, path))
+
+
+def holds_snapshot(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds snapshot data files at its top level."""
+    return any(not name.startswith(("_", ".")) for name in list_files(spark, path))

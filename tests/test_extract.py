@@ -195,3 +195,38 @@ def test_schema_runs_use_per_table_splits(spark, scratch):
     landed = read_landed(spark, target, "s", "t")
     assert landed.count() == 200
     assert landed.inputFiles().__len__() >= 7
+
+
+def _args(**over):
+    args = {
+        "JOB_NAME": "nightly", "SOURCE_SCHEMA": "shop", "SOURCE_HOST": "db-1", "SOURCE_PORT": "3306",
+        "SOURCE_DB": "shop_db", "SECRET_REF": "ref", "TARGET_BUCKET": "/unused", "TARGET_PREFIX": "shop",
+        "TARGET_FORMAT": "Parquet", "TABLES_TO_EXTRACT": " orders, ,order,orders ",
+    }
+    args.update(over)
+    return {k: v for k, v in args.items() if v is not None}
+
+
+def test_job_arguments_are_checked_before_any_read(spark, shop, scratch):
+    from lakeferry.config import ConfigError
+
+    calls = []
+
+    def connect(parsed):
+        calls.append(parsed)
+        return shop.connector, "reader", "made-up-secret"
+
+    for bad in (_args(SECRET_REF=None), _args(TARGET_FORMAT="json"), _args(TARGET_FORMAT=" csv")):
+        with pytest.raises(ConfigError):
+            jobs.run_job_from_arguments(spark, bad, connect)
+    assert calls == []
+    results = jobs.run_job_from_arguments(spark, _args(TARGET_BUCKET=scratch), connect)
+    assert [(r.source_table, r.status, r.format) for r in results] == [("orders", OK, "parquet"), ("order", OK, "parquet")]
+    assert all("made-up-secret" not in str(r.row()) for r in results)
+
+
+def test_an_empty_fleet_is_refused(spark, scratch):
+    from lakeferry.config import ConfigError
+
+    with pytest.raises(ConfigError):
+        jobs.extract_all(spark, [], Target(scratch))

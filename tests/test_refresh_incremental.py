@@ -121,3 +121,18 @@ def test_cursor_filter_is_pushed_to_the_scan(spark, scratch):
     plan = delta._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(updated_at" in plan and "LessThan(updated_at" in plan
     assert [r.id for r in delta.collect()] == [2]
+
+
+def test_snapshot_and_batch_layouts_never_mix(spark, scratch):
+    from lakeferry.config import ConfigError
+
+    t = dt.datetime
+    target = Target(scratch)
+    df = _ledger(spark, [(1, t(2024, 1, 1, 9))])
+    jobs.extract_table(spark, _source(df), "t", target)
+    with pytest.raises(ConfigError):
+        incremental.extract_incremental(spark, _source(df), "t", target, "updated_at")
+    other = Target(f"{scratch}/inc")
+    incremental.extract_incremental(spark, _source(df), "t", other, "updated_at")
+    with pytest.raises(ConfigError):
+        jobs.extract_table(spark, _source(df), "t", other, refresh=True)
