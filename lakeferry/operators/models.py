@@ -11,7 +11,7 @@ truncated source.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -37,22 +37,28 @@ def duration_features(run_log: DataFrame) -> DataFrame:
     )
 
 
-def duration_model(run_log: DataFrame, limit_seconds: float = LIMIT_SECONDS) -> DataFrame:
-    """Predicted duration of every table attempt and whether it risks the run limit."""
+def training_rows(run_log: DataFrame) -> DataFrame:
+    """Finished successful table attempts with their log duration as label."""
     feats = duration_features(run_log)
-    train = feats.where(
+    return feats.where(
         (F.lower(F.col("status")) == "ok") & F.col("duration_seconds").isNotNull() & (F.col("duration_seconds") > 0)
     ).withColumn("label", F.log(F.col("duration_seconds")))
+
+
+def fit_duration_model(train: DataFrame) -> PipelineModel:
+    """Linear regression of log duration on one-hot table and schema and log sizes."""
     stages = [
         StringIndexer(inputCols=["source_table", "source_schema"], outputCols=["t_idx", "s_idx"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["t_idx", "s_idx"], outputCols=["t_vec", "s_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["t_vec", "s_vec", "log_rows", "log_bytes", "has_size"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(feats)
+    return Pipeline(stages=stages).fit(train)
+
+
+def predict_durations(model: PipelineModel, feats: DataFrame, limit_seconds: float = LIMIT_SECONDS) -> DataFrame:
     predicted = F.exp(F.col("prediction"))
-    return scored.select(
+    return model.transform(feats).select(
         "run_id",
         "source_schema",
         "source_table",
@@ -62,6 +68,12 @@ def duration_model(run_log: DataFrame, limit_seconds: float = LIMIT_SECONDS) ->
     )
 
 
+def duration_model(run_log: DataFrame, limit_seconds: float = LIMIT_SECONDS) -> DataFrame:
+    """Predicted duration of every table attempt and whether it risks the run limit."""
+    model = fit_duration_model(training_rows(run_log))
+    return predict_durations(model, duration_features(run_log), limit_seconds)
+
+
 def _median(arr, k):
     """Median of a sorted array column of length ``k`` (NULL when empty)."""
     lower = F.element_at(arr, ((k + 1) / 2).cast("int"))
