@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from lakeferry.config import ConfigError, Source, Target, check_name
 from lakeferry.operators.sinks import counted
 from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
-from lakeferry.sources.reading import read_table, source_bounds
+from lakeferry.sources.connectors import sql_string
+from lakeferry.sources.reading import read_query, read_table, source_bounds
 
 BATCH = "_batch"
 
@@ -168,6 +169,30 @@ def delta_rows(
     return df.where(cond).withColumn("__run", run_index), field
 
 
+def high_mark_sql(dialect, table: str, cursor: str, mark: str | None) -> str:
+    """Source query for the rows beyond ``mark`` and their greatest cursor."""
+    quoted = dialect.quote_name(cursor)
+    where = f"{quoted} IS NOT NULL"
+    if mark is not None:
+        where += f" AND {quoted} > {sql_string(mark)}"
+    return f"SELECT COUNT(*) AS n, MAX({quoted}) AS hi FROM {{{table}}} WHERE {where}"
+
+
+def source_high_mark(
+    spark: SparkSession, source: Source, table: str, cursor: str, mark: str | None, data_type: T.DataType
+) -> list[dict]:
+    """Rows beyond ``mark`` and their greatest cursor, computed inside the source.
+
+    Over JDBC this is one aggregate query answered by the database (on the
+    cursor's index), so the cursor column is never pulled into Spark.
+    """
+    found = read_query(spark, source, high_mark_sql(source.connector.dialect, table, cursor, mark))
+    row = found.select("n", "hi", cursor_text(F.col("hi"), found.schema["hi"].dataType).alias("hi_text")).first()
+    if row is None or not row["n"]:
+        return []
+    return [{"__run": 0, "n": int(row["n"]), "hi": row["hi"], "hi_text": row["hi_text"]}]
+
+
 def extract_incremental(
     spark: SparkSession,
     source: Source,
@@ -203,12 +228,15 @@ def extract_incremental(
     runs = sorted(runs) if runs else None
 
     # Fix the high mark of each run at the source (one small row per run).
-    stats = (
-        delta.groupBy("__run")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(cur).alias("hi"), cursor_text(F.max(cur), field.dataType).alias("hi_text"))
-        .orderBy("__run")
-        .collect()
-    )
+    if runs:
+        stats = (
+            delta.groupBy("__run")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(cur).alias("hi"), cursor_text(F.max(cur), field.dataType).alias("hi_text"))
+            .orderBy("__run")
+            .collect()
+        )
+    else:
+        stats = source_high_mark(spark, source, table, cursor, mark, field.dataType)
     if not stats:
         return []
     run_at = list(runs) if runs else [at or dt.datetime.now(dt.timezone.utc)]
