@@ -6,11 +6,13 @@ where it left off.  Sinks are exactly-once:
 
 * landing uses Spark's file sink, whose commit log lists only the files of
   completed micro-batches;
-* keyed results (counts, alerts, current state) are written by
-  ``foreachBatch`` into a folder per micro-batch, ``_epoch=<id>``.  A
-  micro-batch replayed after a restart has the same id and rows, so it
-  overwrites its own folder and nothing is counted twice.  Readers take the
-  latest epoch of every key.
+* keyed results (counts, alerts) are written by ``foreachBatch`` into a
+  folder per micro-batch, ``_epoch=<id>``.  A micro-batch replayed after a
+  restart has the same id and rows, so it overwrites its own folder and
+  nothing is counted twice.  Readers take the latest epoch of every key;
+* the streamed current-state table is split into hash buckets of the key,
+  and a micro-batch rewrites only the buckets it touches
+  (``epoch=<id>/_bucket=<b>``); readers take each bucket's latest version.
 """
 
 from __future__ import annotations
