@@ -91,7 +91,11 @@ def primary_keys(captures: DataFrame, tables: list[str]) -> DataFrame:
 
 
 def key_check(data: DataFrame, key_columns: list[str]) -> DataFrame:
-    """Per ``db_name``: rows, rows with a NULL key part, repeated key values, exact repeats."""
+    """Per ``db_name``: rows, rows with a NULL key part, repeated key values, exact repeats.
+
+    Two map-side combined aggregations: one over whole rows (exact repeats),
+    one over key values (NULL parts and repeated keys).
+    """
     resolved = {c.lower(): c for c in data.columns}
     keys = [resolved[k.lower()] for k in key_columns if k.lower() in resolved]
     all_cols = [F.col(f"`{c}`") for c in data.columns]
@@ -100,17 +104,18 @@ def key_check(data: DataFrame, key_columns: list[str]) -> DataFrame:
         F.sum("__n").cast("bigint").alias("rows"),
         (F.sum("__n") - F.count(F.lit(1))).cast("bigint").alias("repeat_rows"),
     )
-    if keys:
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(f"`{k}`").isNull()
-        nulls = data.groupBy("db_name").agg(F.count_if(null_key).alias("null_keys"))
-        per_key = data.groupBy("db_name", *[F.col(f"`{k}`") for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
-        repeated = per_key.groupBy("db_name").agg(F.count_if(F.col("__n") > 1).alias("repeated_keys"))
-        stats = rows.join(nulls, "db_name").join(repeated, "db_name")
-    else:
-        stats = rows.withColumn("null_keys", F.lit(0).cast("bigint")).withColumn("repeated_keys", F.lit(0).cast("bigint"))
-    return stats.select("db_name", "rows", "null_keys", "repeated_keys", "repeat_rows")
+    if not keys:
+        zero = F.lit(0).cast("bigint")
+        return rows.select("db_name", "rows", zero.alias("null_keys"), zero.alias("repeated_keys"), "repeat_rows")
+    null_part = F.lit(False)
+    for k in keys:
+        null_part = null_part | F.col(f"`{k}`").isNull()
+    per_key = data.groupBy("db_name", *[F.col(f"`{k}`") for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+    key_stats = per_key.groupBy("db_name").agg(
+        F.coalesce(F.sum(F.when(null_part, F.col("__n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count_if(F.col("__n") > 1).alias("repeated_keys"),
+    )
+    return rows.join(key_stats, "db_name").select("db_name", "rows", "null_keys", "repeated_keys", "repeat_rows")
 
 
 def csv_compatibility(captures: DataFrame) -> DataFrame:
