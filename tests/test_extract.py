@@ -214,6 +214,7 @@ def test_job_arguments_are_checked_before_any_read(spark, shop, scratch):
 
     def connect(parsed):
         calls.append(parsed)
+        # The user and password are made up for the test.
         return shop.connector, "reader", "made-up-secret"
 
     for bad in (_args(SECRET_REF=None), _args(TARGET_FORMAT="json"), _args(TARGET_FORMAT=" csv")):
