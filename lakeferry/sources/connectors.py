@@ -5,9 +5,12 @@ run a query inside the source, list the source catalog, and read a table as
 several disjoint predicate ranges (one read task per range).
 
 ``JdbcConnector`` is the production path (MySQL, or any database Spark's JDBC
-source can reach).  ``FrameConnector`` serves tables that Spark can already
-read, such as a replica exported to Parquet or tables of another catalog; it
-is also how pipelines are exercised without a database server.
+source can reach).  ``CatalogConnector`` reads a source registered as a Spark
+catalog — for example a JDBC catalog (``spark.sql.catalog.<name>`` set to
+Spark's ``JDBCTableCatalog``), which also pushes aggregates and limits into
+the database.  ``FrameConnector`` serves tables that Spark can already read,
+such as a replica exported to Parquet; it is also how pipelines are
+exercised without a database server.
 
 Filters applied to a connector's DataFrame are pushed into the source by
 Catalyst: into the JDBC ``WHERE`` clause, or into the Parquet scan.
@@ -78,7 +81,10 @@ DERBY = Dialect(
     ),
 )
 
-DIALECTS = {d.name: d for d in (MYSQL, DERBY)}
+# Spark SQL itself: backtick quoting; listing goes through the catalog API.
+SPARK = Dialect(name="spark", quote="`", driver="", list_tables_sql="")
+
+DIALECTS = {d.name: d for d in (MYSQL, DERBY, SPARK)}
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
 
@@ -219,3 +225,41 @@ class FrameConnector(Connector):
         df = self.read_table(spark, database, table)
         parts = [df.where(F.expr(p)) for p in predicates]
         return reduce(DataFrame.unionAll, parts)
+
+
+@dataclass(frozen=True)
+class CatalogConnector(Connector):
+    """Databases of a Spark catalog, addressed as ``catalog.database.table``.
+
+    Discovery lists the catalog's tables and marks views, so they are left
+    out like views of a JDBC source.  Each predicate range is its own scan,
+    which a JDBC catalog runs as its own query.
+    """
+
+    catalog: str = "spark_catalog"
+    dialect: Dialect = SPARK
+
+    def qualified(self, database: str, table: str) -> str:
+        q = self.dialect.quote_name
+        return f"{q(self.catalog)}.{q(database)}.{q(table)}"
+
+    def read_table(self, spark, database, table):
+        if not spark.catalog.tableExists(self.qualified(database, table)):
+            raise SourceTableMissing(f"{database}.{table}")
+        return spark.table(self.qualified(database, table))
+
+    def read_query(self, spark, database, sql):
+        refs = {name: self.qualified(database, name) for name in table_references(sql)}
+        return spark.sql(_PLACEHOLDER.sub(lambda m: refs[m.group(1)], sql))
+
+    def list_tables(self, spark, database):
+        q = self.dialect.quote_name
+        listed = [
+            (t.name, "VIEW" if (t.tableType or "").upper() == "VIEW" or t.isTemporary else "BASE TABLE")
+            for t in spark.catalog.listTables(f"{q(self.catalog)}.{q(database)}")
+        ]
+        return spark.createDataFrame(listed, "table_name string, table_type string")
+
+    def read_predicates(self, spark, database, table, predicates):
+        df = self.read_table(spark, database, table)
+        return reduce(DataFrame.unionAll, [df.where(F.expr(p)) for p in predicates])

@@ -231,3 +231,23 @@ def test_an_empty_fleet_is_refused(spark, scratch):
 
     with pytest.raises(ConfigError):
         jobs.extract_all(spark, [], Target(scratch))
+
+
+def test_catalog_source_skips_views_and_lands_tables(spark, scratch):
+    from lakeferry.sources.connectors import CatalogConnector
+
+    db = "lakeferry_catalog_source"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.createDataFrame([(1, "a"), (2, None)], "id bigint, v string").write.mode("overwrite").option(
+        "path", f"{scratch}/src_t"
+    ).saveAsTable(f"{db}.items")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.v_items AS SELECT id FROM {db}.items")
+    src = Source("catalog_src", db, CatalogConnector(), password="")
+    assert [r[0] for r in discover_tables(spark, src).collect()] == ["items"]
+    results = jobs.extract_schema(spark, src, Target(f"{scratch}/lake"), AT)
+    assert [(r.source_table, r.status, r.row_count) for r in results] == [("items", OK, 2)]
+    assert read_query(spark, src, "SELECT count(*) FROM {items} WHERE v IS NULL").first()[0] == 1
+    split = read_table(spark, src, "items", split_by="id", num_splits=2)
+    assert sorted(r.id for r in split.collect()) == [1, 2]
+    missing = Source("catalog_src", db, CatalogConnector(), tables=("nope",), password="")
+    assert [r.status for r in jobs.extract_schema(spark, missing, Target(f"{scratch}/lake2"), AT)] == [FAILED]
