@@ -251,3 +251,25 @@ def test_catalog_source_skips_views_and_lands_tables(spark, scratch):
     assert sorted(r.id for r in split.collect()) == [1, 2]
     missing = Source("catalog_src", db, CatalogConnector(), tables=("nope",), password="")
     assert [r.status for r in jobs.extract_schema(spark, missing, Target(f"{scratch}/lake2"), AT)] == [FAILED]
+
+
+def test_sources_from_a_fleet_table(spark, shop):
+    from lakeferry.plans.fleet_run import sources_from_config
+
+    # A fleet configuration made up for the test, with made-up passwords.
+    fleet = spark.createDataFrame(
+        [
+            ("shop", "db-1", "shop_db", "reader", "pw-1", [" orders, ", "order"], "PARQUET", True),
+            ("shop", "db-2", "shop_db", "reader", None, None, "csv", False),
+            ("other", "db-3", "other_db", "reader", "pw-3", [" , "], "Csv ", True),
+        ],
+        "name string, db_host string, db_name string, db_user string, db_password string, "
+        "tables array<string>, target_format string, enabled boolean",
+    )
+    sources, declared = sources_from_config(fleet, lambda row: shop.connector)
+    assert declared == ["shop", "shop", "other"]
+    assert [(s.name, s.host, s.tables, s.format) for s in sources] == [
+        ("shop", "db-1", ("orders", "order"), "PARQUET"),
+        ("other", "db-3", (), "Csv "),
+    ]
+    assert "pw-1" not in repr(sources[0])
