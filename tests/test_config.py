@@ -113,3 +113,18 @@ def test_high_mark_query_runs_in_the_source():
         "SELECT COUNT(*) AS n, MAX(`updated_at`) AS hi FROM `app07_prod`.`ledger` "
         "WHERE `updated_at` IS NOT NULL AND `updated_at` > '2024-01-01 10:00:00.000000'"
     )
+
+
+def test_command_line_arguments(tmp_path):
+    from lakeferry.cli import parse_argv, read_secret
+
+    args = parse_argv(["--JOB_NAME", "nightly", "--TABLES_TO_EXTRACT", "", "--TARGET_FORMAT", "Parquet"])
+    assert args == {"JOB_NAME": "nightly", "TABLES_TO_EXTRACT": "", "TARGET_FORMAT": "Parquet"}
+    with pytest.raises(ConfigError):
+        parse_argv(["--NOT_AN_ARGUMENT", "x"])
+    with pytest.raises(ConfigError):
+        parse_argv(["--JOB_NAME"])
+    # A secret file made up for the test.
+    secret = tmp_path / "secret.json"
+    secret.write_text('{"username": "reader", "password": "made-up"}')
+    assert read_secret(str(secret)) == ("reader", "made-up")
