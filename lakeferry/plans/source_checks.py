@@ -74,6 +74,16 @@ def json_column_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+JSON_COLUMN_VALIDATION_SQL = r"""
+SELECT db_name, account_id,
+       CASE WHEN trim(profile_json, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'empty' ELSE 'invalid' END AS reason,
+       CAST(length(profile_json) AS INTEGER) AS length
+FROM src_accounts
+WHERE profile_json IS NOT NULL
+  AND (trim(profile_json, ' ' || chr(9) || chr(10) || chr(13)) = '' OR NOT json_valid(profile_json))
+"""
+
+
 def audit_log_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows occurring more than once (the table has no key)."""
     rep = quality.exact_repeats(table(spark, tables_dir, "src_audit_log"))
