@@ -52,6 +52,19 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def start(writer, every: str | None):
+    """Run to the end of the available files, or keep running every ``every``.
+
+    With ``every`` (for example ``"1 minute"``) the started query is returned
+    for the caller to monitor and stop; otherwise this waits until all
+    available input is processed and returns None.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    run_to_end(writer.trigger(availableNow=True).start())
+    return None
+
+
 def write_epoch(batch: DataFrame, epoch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{EPOCH}={epoch_id}")
 
@@ -67,24 +80,24 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 
 def land_stream(
-    spark: SparkSession, rows: DataFrame, fleet: DataFrame, table: str, output: str, checkpoint: str
-) -> None:
+    spark: SparkSession,
+    rows: DataFrame,
+    fleet: DataFrame,
+    table: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+):
     """Land streamed source rows with lineage: schema name, table, and one
     extraction instant per micro-batch.  Rows of databases without a
     configured name are left out, as in the batch consolidation."""
     named = rows.join(F.broadcast(schema_names(fleet)), "db_name")
     stamped = named.withColumn(SOURCE_TABLE, F.lit(table)).withColumn(EXTRACTION_TS, F.current_timestamp())
-    query = (
-        stamped.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    writer = stamped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return start(writer, every)
 
 
-def hourly_counts_stream(rows: DataFrame, output: str, checkpoint: str) -> None:
+def hourly_counts_stream(rows: DataFrame, output: str, checkpoint: str, every: str | None = None):
     """Events per database, cleaned action and UTC hour; late events count in their own hour."""
     hour = F.timestamp_micros(F.floor(F.unix_micros("logged_at") / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
     counts = (
@@ -92,17 +105,17 @@ def hourly_counts_stream(rows: DataFrame, output: str, checkpoint: str) -> None:
         .groupBy("db_name", norm_status(F.col("action")).alias("action"), hour.alias("hour"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch: write_epoch(df, epoch, output))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
-def failure_alerts_stream(rows: DataFrame, output: str, deliveries: str, checkpoint: str, threshold: int = 3) -> None:
+def failure_alerts_stream(
+    rows: DataFrame, output: str, deliveries: str, checkpoint: str, threshold: int = 3, every: str | None = None
+):
     """Alert when a schema reaches ``threshold`` unsuccessful attempts on one UTC run day.
 
     The alert table holds the current count per (schema, day); ``deliveries``
@@ -125,14 +138,8 @@ def failure_alerts_stream(rows: DataFrame, output: str, deliveries: str, checkpo
         write_epoch(fresh, epoch_id, deliveries)
         write_epoch(alerts, epoch_id, output)
 
-    query = (
-        per_day.writeStream.outputMode("update")
-        .foreachBatch(deliver)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    writer = per_day.writeStream.outputMode("update").foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    return start(writer, every)
 
 
 BUCKET = "_bucket"
@@ -162,8 +169,13 @@ def _read_buckets(spark: SparkSession, store: str, versions_by_bucket: dict[int,
 
 
 def upsert_stream(
-    rows: DataFrame, store: str, checkpoint: str, key: Sequence[str] = versions.KEY, buckets: int = 32
-) -> None:
+    rows: DataFrame,
+    store: str,
+    checkpoint: str,
+    key: Sequence[str] = versions.KEY,
+    buckets: int = 32,
+    every: str | None = None,
+):
     """Keep a current-state table up to date from streamed landed batches.
 
     The state is split into ``buckets`` by a hash of the key.  Micro-batch
@@ -187,13 +199,7 @@ def upsert_stream(
         out = newest.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
         out.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{store}/epoch={epoch_id}")
 
-    query = (
-        rows.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    return start(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), every)
 
 
 def read_current_state(spark: SparkSession, store: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_landing_stream_restarts_without_duplicates(spark, scratch):
     landed = spark.read.parquet(f"{scratch}/out")
     assert sorted((r.entry_id, r._source_schema) for r in landed.collect()) == [(1, "tenant_1"), (2, "tenant_1"), (3, "tenant_2")]
     assert storage.exists(spark, f"{scratch}/out/_spark_metadata")
+
+
+def test_continuous_trigger_returns_a_running_query(spark, scratch):
+    rows = spark.createDataFrame([(1, "db1", 0)], "entry_id bigint, db_name string, part int")
+    fleet = spark.createDataFrame([("db1", "tenant_1")], "db_name string, name string")
+    _files(spark, rows, f"{scratch}/in", [0])
+    query = jobs.land_stream(
+        spark, jobs.file_stream(spark, f"{scratch}/in", rows.drop("part").schema), fleet, "ledger",
+        f"{scratch}/out", f"{scratch}/cp", every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{scratch}/out").count() == 1
+    finally:
+        query.stop()
