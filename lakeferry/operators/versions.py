@@ -182,3 +182,18 @@ def late_rows(df: DataFrame, key_cols: Sequence[str] = ("account_id",)) -> DataF
         "prev_high",
         whole_units(micros_between(F.col(CURSOR), F.col("prev_high")), 1_000_000).alias("lag_seconds"),
     ).distinct()
+
+
+def missing_batch_days(df: DataFrame) -> DataFrame:
+    """Per schema: UTC days between its first and last landed batch with no batch.
+
+    Landing days are one small row per (schema, day); the calendar per schema
+    is generated from its first and last day, so the work grows with days,
+    not rows.
+    """
+    from lakeferry.functions.text import utc_date
+
+    days = df.select(SOURCE_SCHEMA, utc_date(F.col(EXTRACTION_TS)).alias("day")).distinct()
+    spans = days.groupBy(SOURCE_SCHEMA).agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
+    calendar = spans.select(SOURCE_SCHEMA, F.explode(F.sequence("__first", "__last")).alias("day"))
+    return calendar.join(days, [SOURCE_SCHEMA, "day"], "left_anti").select(SOURCE_SCHEMA, F.col("day").alias("missing_day"))

@@ -204,3 +204,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY _source_schema, account_id ORDER
 SELECT _source_schema, account_id, balance, status, updated_at FROM r
 WHERE rn = 1 AND (deleted_at IS NULL OR deleted_at > TIMESTAMP '2024-02-15 00:00:00')
 """
+
+
+def missing_batch_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a landed batch, per schema, inside its landing span (UTC days)."""
+    return versions.missing_batch_days(table(spark, tables_dir, "landed_account_batches"))
+
+
+MISSING_BATCH_DAYS_SQL = r"""
+WITH d AS (SELECT DISTINCT _source_schema, CAST(timezone('UTC', _extraction_ts) AS DATE) AS day
+           FROM landed_account_batches),
+s AS (SELECT _source_schema, min(day) AS first_day, max(day) AS last_day FROM d GROUP BY _source_schema),
+c AS (SELECT _source_schema, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT c._source_schema, c.day AS missing_day FROM c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d._source_schema = c._source_schema AND d.day = c.day)
+"""
