@@ -136,3 +136,18 @@ def test_snapshot_and_batch_layouts_never_mix(spark, scratch):
     incremental.extract_incremental(spark, _source(df), "t", other, "updated_at")
     with pytest.raises(ConfigError):
         jobs.extract_table(spark, _source(df), "t", other, refresh=True)
+
+
+def test_published_batches_show_committed_rows_only(spark, scratch):
+    from lakeferry.operators.catalog import publish_batches
+
+    t = dt.datetime
+    target = Target(scratch)
+    df = _ledger(spark, [(1, t(2024, 1, 1, 9)), (2, t(2024, 1, 2, 9))])
+    incremental.extract_incremental(spark, _source(df), "t", target, "updated_at")
+    last = incremental.read_state(spark, target, "s", "t").agg(F.max("batch")).first()[0]
+    name = publish_batches(spark, target.path("s", "t"), last, "s", "t", "lake-test", "dev")
+    # A batch folder written without its state row: readers must not see it.
+    stray = _ledger(spark, [(3, t(2024, 1, 3, 9))]).withColumn("_batch", F.lit(last + 1))
+    stray.write.mode("append").partitionBy("_batch").parquet(target.path("s", "t"))
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2]
