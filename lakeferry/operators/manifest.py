@@ -42,6 +42,8 @@ class TableResult:
     status: str
     error: str | None = None
     schema: T.StructType | None = field(default=None, repr=False, compare=False)
+    started_at: dt.datetime | None = None
+    ended_at: dt.datetime | None = None
 
     def row(self) -> tuple:
         return (
@@ -70,6 +72,39 @@ def describe_error(exc: BaseException) -> str:
     return text[:500]
 
 
+RUN_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("source_schema", T.StringType()),
+        T.StructField("source_table", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("target_format", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("bytes_written", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def run_log(spark: SparkSession, results: list[TableResult], first_run_id: int, attempt: int = 1) -> DataFrame:
+    """Results as run-log rows (one per table attempt), the input of the run-history reports.
+
+    ``bytes_written`` is left NULL: the writer reports rows, not bytes.
+    """
+    rows = [
+        (
+            first_run_id + i, r.source_schema, r.source_table, attempt, r.started_at, r.ended_at,
+            r.status, r.format, r.path, r.row_count, None, r.error,
+        )
+        for i, r in enumerate(results)
+    ]
+    return spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+
+
 def mark_failed(results: list[TableResult], failed: set[tuple[str, str]], reason: str) -> list[TableResult]:
     """Results with the given (schema, table) pairs turned into failures."""
     out = []
@@ -77,7 +112,7 @@ def mark_failed(results: list[TableResult], failed: set[tuple[str, str]], reason
         if (r.source_schema, r.source_table) in failed and r.status == OK:
             r = TableResult(
                 r.source_schema, r.db_host, r.source_table, r.path, r.format, r.row_count,
-                r.extraction_ts, FAILED, reason, r.schema,
+                r.extraction_ts, FAILED, reason, r.schema, r.started_at, r.ended_at,
             )
         out.append(r)
     return out

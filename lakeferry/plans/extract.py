@@ -58,9 +58,10 @@ def extract_table(
     it in only when complete (see ``plans.refresh``); otherwise the directory
     is overwritten in place.  ``folder`` replaces the schema name in the path.
     """
+    started = _now()
     tgt = schema_target(source, target)
     fmt = normalize_format(tgt.format)
-    at = at or _now()
+    at = at or started
     check_name(table, "table name")
     if split_by is None and table in source.splits:
         split_by, num_splits = source.splits[table]
@@ -72,12 +73,20 @@ def extract_table(
         path, rows = refresh_landed(spark, stamped, tgt, folder or source.name, table)
     else:
         path, rows = land(stamped, tgt, folder or source.name, table)
-    return TableResult(source.name, source.host, table, path, fmt, rows, at, OK, schema=stamped.schema)
+    return TableResult(
+        source.name, source.host, table, path, fmt, rows, at, OK,
+        schema=stamped.schema, started_at=started, ended_at=_now(),
+    )
 
 
-def _failed(source: Source, table: str | None, fmt: str | None, exc: BaseException | str) -> TableResult:
+def _failed(
+    source: Source, table: str | None, fmt: str | None, exc: BaseException | str, started: dt.datetime | None = None
+) -> TableResult:
     error = exc if isinstance(exc, str) else describe_error(exc)
-    return TableResult(source.name, source.host, table, None, fmt, None, None, FAILED, error)
+    now = _now()
+    return TableResult(
+        source.name, source.host, table, None, fmt, None, None, FAILED, error, started_at=started or now, ended_at=now
+    )
 
 
 def extract_schema(
@@ -105,6 +114,7 @@ def extract_schema(
         return [_failed(source, None, fmt, exc)]
     results: list[TableResult] = []
     for table in names:
+        started = _now()
         try:
             result = extract_table(
                 spark, source, table, target, at, refresh=refresh, folder=folder
@@ -112,7 +122,7 @@ def extract_schema(
             if on_landed is not None:
                 on_landed(result)
         except Exception as exc:
-            results.append(_failed(source, table, fmt, exc))
+            results.append(_failed(source, table, fmt, exc, started))
             break
         results.append(result)
     return results

@@ -273,3 +273,16 @@ def test_sources_from_a_fleet_table(spark, shop):
         ("other", "db-3", (), "Csv "),
     ]
     assert "pw-1" not in repr(sources[0])
+
+
+def test_runs_feed_the_run_history_reports(spark, shop, scratch):
+    from lakeferry.operators import runlog
+    from lakeferry.operators.manifest import run_log
+
+    listed = Source("shop", "shop_db", shop.connector, tables=("orders", "missing"), password="")
+    results = jobs.extract_schema(spark, listed, Target(scratch), AT)
+    log = run_log(spark, results, first_run_id=1)
+    assert [(r.run_id, r.source_table, r.status) for r in log.collect()] == [(1, "orders", OK), (2, "missing", FAILED)]
+    assert all(r.started_at <= r.ended_at for r in log.collect())
+    [summary] = runlog.run_summary(log).collect()
+    assert (summary.table_count, summary.row_count, summary.failed_count) == (1, 5, 1)
