@@ -62,15 +62,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the plain files directly in ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
