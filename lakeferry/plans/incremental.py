@@ -258,12 +258,13 @@ def extract_incremental(
     high = F.lit(stats[-1]["hi_text"]).cast(field.dataType)
     stamped, obs = counted(stamped.where(cur <= high))
 
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(live)
-    )
+    if storage.exists(spark, live):
+        # Replace only the batch folders written now (an uncommitted rerun included).
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        # A first load has nothing to replace: write straight into a new folder.
+        writer = stamped.write.mode("errorifexists")
+    writer.partitionBy(BATCH).parquet(live)
 
     expected = sum(int(s["n"]) for s in stats)
     if int(obs.get["rows"]) != expected:
