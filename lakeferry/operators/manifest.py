@@ -44,6 +44,7 @@ class TableResult:
     schema: T.StructType | None = field(default=None, repr=False, compare=False)
     started_at: dt.datetime | None = None
     ended_at: dt.datetime | None = None
+    bytes_written: int | None = None
 
     def row(self) -> tuple:
         return (
@@ -93,12 +94,12 @@ RUN_LOG_SCHEMA = T.StructType(
 def run_log(spark: SparkSession, results: list[TableResult], first_run_id: int, attempt: int = 1) -> DataFrame:
     """Results as run-log rows (one per table attempt), the input of the run-history reports.
 
-    ``bytes_written`` is left NULL: the writer reports rows, not bytes.
+    ``bytes_written`` is the size of the landed folder (NULL for failures).
     """
     rows = [
         (
             first_run_id + i, r.source_schema, r.source_table, attempt, r.started_at, r.ended_at,
-            r.status, r.format, r.path, r.row_count, None, r.error,
+            r.status, r.format, r.path, r.row_count, r.bytes_written, r.error,
         )
         for i, r in enumerate(results)
     ]
@@ -112,7 +113,7 @@ def mark_failed(results: list[TableResult], failed: set[tuple[str, str]], reason
         if (r.source_schema, r.source_table) in failed and r.status == OK:
             r = TableResult(
                 r.source_schema, r.db_host, r.source_table, r.path, r.format, r.row_count,
-                r.extraction_ts, FAILED, reason, r.schema, r.started_at, r.ended_at,
+                r.extraction_ts, FAILED, reason, r.schema, r.started_at, r.ended_at, r.bytes_written,
             )
         out.append(r)
     return out

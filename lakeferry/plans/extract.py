@@ -73,9 +73,11 @@ def extract_table(
         path, rows = refresh_landed(spark, stamped, tgt, folder or source.name, table)
     else:
         path, rows = land(stamped, tgt, folder or source.name, table)
+    from lakeferry import storage
+
     return TableResult(
         source.name, source.host, table, path, fmt, rows, at, OK,
-        schema=stamped.schema, started_at=started, ended_at=_now(),
+        schema=stamped.schema, started_at=started, ended_at=_now(), bytes_written=storage.size_bytes(spark, path),
     )
 
 

@@ -78,3 +78,9 @@ def holds_batches(spark: SparkSession, path: str) -> bool:
 def holds_snapshot(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds snapshot data files at its top level."""
     return any(not name.startswith(("_", ".")) for name in list_files(spark, path))
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (a metadata call; no data is read)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0

@@ -284,5 +284,6 @@ def test_runs_feed_the_run_history_reports(spark, shop, scratch):
     log = run_log(spark, results, first_run_id=1)
     assert [(r.run_id, r.source_table, r.status) for r in log.collect()] == [(1, "orders", OK), (2, "missing", FAILED)]
     assert all(r.started_at <= r.ended_at for r in log.collect())
+    assert [r.bytes_written is not None and r.bytes_written > 0 for r in log.collect()] == [True, False]
     [summary] = runlog.run_summary(log).collect()
     assert (summary.table_count, summary.row_count, summary.failed_count) == (1, 5, 1)
