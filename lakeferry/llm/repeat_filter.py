@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SEGMENTS = 64
 #: Size of the broadcast filter in bits: 32 MiB.
@@ -41,6 +42,26 @@ def _set(bits: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bits, (places >> np.uint64(3)).astype(np.int64), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8))
 
 
+def of_column(df: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
+    """A filter of the hashes in the only column of ``df``."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch_rows(batch.column(0).to_numpy().view(np.uint64))
+
+    return build(df.mapInArrow(collect, SCHEMA), bits, times=1)
+
+
+def keep(df: DataFrame, column: str, found: Broadcast) -> DataFrame:
+    """Rows of ``df`` whose hash in ``column`` may be in the filter, before any shuffle."""
+
+    @F.arrow_udf("boolean")
+    def member(hashes: pa.Array) -> pa.Array:
+        return pa.array(suspects(found.value, hashes.to_numpy().view(np.uint64)))
+
+    return df.where(member(column))
+
+
 def batch_rows(hashes: np.ndarray) -> pa.RecordBatch:
     """Rows of ``SCHEMA`` for the hashes of one batch; a hash given twice is a repeat already."""
     values, counts = np.unique(hashes, return_counts=True)
@@ -58,7 +79,7 @@ def batch_rows(hashes: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _merge(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _merge(bits: int, times: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once: dict[int, np.ndarray] = {}
         twice: dict[int, np.ndarray] = {}
@@ -76,15 +97,15 @@ def _merge(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     _set(once[segment], places)
                 for places in _places(repeated, bits):
                     _set(twice[segment], places)
-        for segment, found in twice.items():
+        for segment, found in (twice if times == 2 else once).items():
             yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "bits": pa.array([found.tobytes()], pa.binary())})
 
     return run
 
 
-def build(hash_rows: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
-    """The filter of hashes seen twice or more, from rows made by ``batch_rows``; ``bits`` is a power of two."""
-    merged = hash_rows.repartition(SEGMENTS, "segment").mapInArrow(_merge(bits), "segment int, bits binary")
+def build(hash_rows: DataFrame, bits: int = DEFAULT_BITS, times: int = 2) -> Broadcast:
+    """The filter of hashes seen ``times`` (1 or 2) or more, from rows made by ``batch_rows``; ``bits`` is a power of two."""
+    merged = hash_rows.repartition(SEGMENTS, "segment").mapInArrow(_merge(bits, times), "segment int, bits binary")
     found = np.zeros((SEGMENTS, bits // SEGMENTS // 8), np.uint8)
     for row in merged.collect():
         found[row.segment] = np.frombuffer(row.bits, np.uint8)
@@ -92,7 +113,7 @@ def build(hash_rows: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
 
 
 def suspects(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """True for each hash that may have been seen more than once."""
+    """True for each hash that may be among those the filter was built for."""
     size = found.shape[1]
     a, b = _places(hashes, found.size * 8)
     base = _segment(hashes) * np.uint64(size * 8)

@@ -11,7 +11,8 @@ exact results in three steps:
   (:mod:`lakeferry.llm.repeat_filter`);
 * Spark joins find the first document of each compacted path;
 * an anchor with several different paths is a branch: only there the distinct
-  paths are opened into single windows, to find the first document of each.
+  paths, each in its first document, are opened into single windows, to find the
+  first document of every window.
 
 The word positions kept with each path then give the spans to cut.
 """
@@ -109,8 +110,12 @@ def repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int = repeat_fi
     )
     branches = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first_doc").alias("least"), F.max("first_doc").alias("most"))
     branches = branches.where("n > 1 and least < most").select("anchor")
+    variants = stored(firsts.join(branches, "anchor", "left_semi"), "path-variants")
+    holder = F.xxhash64("path", "doc_id")
+    to_open = repeat_filter.of_column(variants.select(F.xxhash64("path", "first_doc")), filter_bits // 4)
     opened = stored(
-        paths.join(firsts.join(branches, "anchor", "left_semi"), ["anchor", "path"])
+        repeat_filter.keep(paths.withColumn("holder", holder), "holder", to_open)
+        .join(variants, ["anchor", "path"])
         .where("first_doc = doc_id")
         .select("doc_id", "body", "anchor", "start", F.posexplode("windows").alias("i", "window")),
         "opened-paths",
