@@ -49,7 +49,7 @@ def of_column(df: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
         for batch in batches:
             yield batch_rows(batch.column(0).to_numpy().view(np.uint64))
 
-    return build(df.mapInArrow(collect, SCHEMA), bits, times=1)
+    return build(df.toDF("hash").mapInArrow(collect, SCHEMA), bits, times=1)
 
 
 def keep(df: DataFrame, column: str, found: Broadcast) -> DataFrame:
