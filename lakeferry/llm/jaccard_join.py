@@ -12,9 +12,12 @@ Three things keep the work in proportion to the number of documents:
 * A set can have a partner only if most of its shingles occur elsewhere.  A pair of
   Bloom filters over a fixed share of the shingle domain rules out most sets before
   any signature is made.  This loses nothing.
-* Members of one component need no further links.  Each round compares a set
-  with one partner and drops the signatures whose sets are all connected; the last
-  round compares every remaining pair of sets from different components.
+* Members of one component need no further links.  First every set is compared with
+  one partner, the best connected of those it shares a signature with, and signatures
+  whose sets are now all connected are dropped.  Then all remaining pairs of sets from
+  different components meet, but only those become rows whose odd sketches (one bit
+  flipped for each shingle) are close enough: they can't differ in more bits than the
+  sets do in shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeferry.llm import repeat_filter, words
 from lakeferry.llm.components import connected
@@ -35,8 +39,8 @@ from lakeferry.llm.tables import put, stored, table
 SAMPLED = 0.3
 #: New partitions for sets that fall into too few of them, before empty signatures are allowed.
 LEVELS = 4
-#: Rounds that compare a set with one partner before all remaining pairs are compared.
-STAR_ROUNDS = 2
+#: 64-bit words of a set's odd sketch.
+SKETCH_WORDS = 8
 
 
 def shingle_sets(text: words.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,18 +177,11 @@ def _sets(docs: DataFrame, size: int, percent: int, filter_bits: int) -> DataFra
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (high, low) of set ids whose sets are similar enough."""
 
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):
-            x, y = x.values.to_numpy(), y.values.to_numpy()
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(out, pa.bool_())
-
+    common = F.size(F.array_intersect("a", "b"))
+    similar = 100 * common >= percent * (F.size("a") + F.size("b") - common)
     high = sets.select(F.col("set_id").alias("high"), F.col("shingles").alias("a"))
     low = sets.select(F.col("set_id").alias("low"), F.col("shingles").alias("b"))
-    return pairs.join(high, "high").join(low, "low").where(similar("a", "b")).select("high", "low")
+    return pairs.join(high, "high").join(low, "low").where(similar).select("high", "low")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -207,29 +204,45 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .where("first < set_id or next > set_id")
         .select("signature", "set_id")
     )
-    groups = stored(shared, "shared-signatures").withColumn("root", F.col("set_id"))
-    links = tried = None
-    for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "root")
-            centres = stored(groups.groupBy("signature").agg(F.min(rank).alias("centre")), "signature-centres")
-            pairs = groups.join(centres, "signature").where("root <> centre.root").groupBy("set_id").agg(F.min("centre").alias("centre"))
-            pairs = pairs.select("set_id", F.col("centre.set_id").alias("other"))
-        else:
-            other = groups.select("signature", F.col("set_id").alias("other"), F.col("root").alias("other_root"))
-            pairs = groups.join(other, "signature").where("root <> other_root and set_id > other").select("set_id", "other")
-        pairs = pairs.select(F.greatest("set_id", "other").alias("high"), F.least("set_id", "other").alias("low")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["high", "low"], "left_anti"), "candidate-pairs")
-        found = stored(_confirmed(pairs, sets, percent), "similar-pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = stored(connected(links), "set-roots")
-        if turn < STAR_ROUNDS:
-            groups = groups.select("signature", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            groups = groups.select("signature", "set_id", F.coalesce("root", "set_id").alias("root"))
-            mixed = groups.groupBy("signature").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-            groups = stored(groups.join(mixed.select("signature"), "signature", "left_semi"), "open-signatures")
-    return roots
+    shared = stored(shared, "shared-signatures")
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    company = shared.join(sizes, "signature").groupBy("set_id").agg(F.sum("n").alias("company"))
+    groups = stored(shared.join(company, "set_id").withColumn("root", F.col("set_id")), "shared-signatures")
+
+    best = F.struct((-F.col("company")).alias("rank"), "set_id", "root")
+    centres = stored(groups.groupBy("signature").agg(F.min(best).alias("centre")), "signature-centres")
+    pairs = groups.join(centres, "signature").where("root <> centre.root").groupBy("set_id").agg(F.min("centre").alias("centre"))
+    first = _confirmed(_ordered(pairs, "set_id", "centre.set_id"), sets, percent)
+    first = stored(first, "similar-pairs")
+    roots = stored(connected(first), "set-roots").withColumnRenamed("node", "set_id")
+
+    groups = groups.select("signature", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    groups = stored(groups, "rooted-signatures")
+    mixed = groups.groupBy("signature").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("signature")
+    sketches = stored(sets.select("set_id", F.size("shingles").alias("n"), _sketch("shingles").alias("sketch")), "set-sketches")
+    here = stored(groups.join(mixed, "signature", "left_semi").join(sketches, "set_id"), "open-signatures")
+    other = here.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "sketch")))
+    bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    near = bits * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    same = here["signature"] == other["signature"]
+    pairs = here.join(other, same & (F.col("set_id") > F.col("other_set_id")) & (F.col("root") != F.col("other_root")) & near)
+    rest = _confirmed(_ordered(pairs, "set_id", "other_set_id"), sets, percent)
+    return stored(connected(first.unionByName(rest)), "set-roots")
+
+
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return stored(pairs.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "candidate-pairs")
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _sketch(sets: pa.Array) -> pa.Array:
+    """One bit for each of 64 * ``SKETCH_WORDS`` parts of the domain: whether it holds an odd number of the set's shingles."""
+    parts = 64 * SKETCH_WORDS
+    lengths = sets.value_lengths().fill_null(0).to_numpy()
+    place = (words.mix(sets.flatten().to_numpy().view(np.uint64), 21) % np.uint64(parts)).astype(np.int64)
+    counts = np.bincount(np.repeat(np.arange(len(sets)), lengths) * parts + place, minlength=len(sets) * parts)
+    packed = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS, pa.array(packed))
 
 
 def similar_components(

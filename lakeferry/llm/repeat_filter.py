@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.llm.tables import small_batches
+
 SEGMENTS = 64
 #: Size of the broadcast filter in bits: 32 MiB.
 DEFAULT_BITS = 1 << 28
@@ -107,7 +109,9 @@ def build(hash_rows: DataFrame, bits: int = DEFAULT_BITS, times: int = 2) -> Bro
     """The filter of hashes seen ``times`` (1 or 2) or more, from rows made by ``batch_rows``; ``bits`` is a power of two."""
     merged = hash_rows.repartition(SEGMENTS, "segment").mapInArrow(_merge(bits, times), "segment int, bits binary")
     found = np.zeros((SEGMENTS, bits // SEGMENTS // 8), np.uint8)
-    for row in merged.collect():
+    with small_batches(hash_rows.sparkSession):
+        rows = merged.collect()
+    for row in rows:
         found[row.segment] = np.frombuffer(row.bits, np.uint8)
     return hash_rows.sparkSession.sparkContext.broadcast(found)
 

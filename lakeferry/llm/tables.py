@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.plans.lake import table
 
-__all__ = ["put", "stored", "table"]
+__all__ = ["put", "small_batches", "stored", "table"]
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Pass rows to Python in small batches for the jobs run inside: whole texts make default batches very large."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps neither recompute it nor lose it with an executor."""
     path = storage.new_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -24,7 +41,3 @@ def put(df: DataFrame, **columns) -> DataFrame:
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
 
-
-def spread(spark: SparkSession) -> int:
-    """Shuffle partitions of the session, for steps that deal rows out by hand."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
