@@ -26,13 +26,13 @@ PARTITION_ROWS = 50_000
 ROUNDS = 4
 #: Emptiest sequences that a partition gives up for each one above its bound.
 GIVEN_UP = 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, part int, excess int"
 
 
 class WordIds(dict):
-    """Ids of words as packed bytes; the tokenizer treats words between ASCII white space apart from each other."""
+    """Ids of words as packed bytes, for tokenizers that ignore case, drop white space and split letters from punctuation."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,7 +40,13 @@ class WordIds(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha():  # ASCII letters only: a single piece
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        elif word[-1:] in (b".", b",") and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        ids = np.array(ids, "<u4").tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
