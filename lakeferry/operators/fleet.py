@@ -8,14 +8,11 @@ table_rows, update_time, ...).  Both are configuration-sized.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeferry.config import catalog_database_name
 from lakeferry.functions.text import trim_ws
-from lakeferry.operators.joins import keyed_join
 from lakeferry.sources.reading import BASE_TABLE
 
 
@@ -96,7 +93,7 @@ def discover_fleet_tables(fleet: DataFrame, catalog: DataFrame) -> DataFrame:
     """Base tables of every declared database, names exactly as stored."""
     dbs = fleet.select(F.col("db_name").alias("table_schema")).distinct()
     base = catalog.where(F.col("table_type") == BASE_TABLE).select("table_schema", "table_name")
-    return keyed_join(base, dbs, ["table_schema"], "left_semi")
+    return base.join(dbs, ["table_schema"], "left_semi")
 
 
 def fleet_inventory(catalog: DataFrame) -> DataFrame:
@@ -132,56 +129,20 @@ def estimate_accuracy(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataF
     return joined.select("table_schema", "table_name", "estimated", "actual", ratio.alias("ratio"))
 
 
-LEAK_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("password", T.StringType()),
-        T.StructField("column", T.StringType()),
-    ]
-)
-
-
 def credential_leaks(fleet: DataFrame, logs: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
     """Rows of ``logs`` whose text columns contain a configured password.
 
-    The passwords (one per declared schema, so bounded by the fleet) are
-    broadcast to the tasks and matched in one Aho-Corasick pass per text;
-    no log row is paired with every password.  One row per (row, schema
-    name); the column is the first of ``text_cols`` that leaks.
+    The (name, password) pairs are one for each declared schema, so they travel with
+    every log row as a single short array, and only those found become rows.  One row
+    per log row and schema name; the column is the first in alphabetical order that leaks.
     """
-    creds = (
-        fleet.where(F.col("db_password").isNotNull() & (F.col("db_password") != ""))
-        .select("name", F.col("db_password").alias("password"))
-        .distinct()
-    )
-    passwords = sorted({r[0] for r in creds.select("password").distinct().collect()})
-    if not passwords:
-        return logs.sparkSession.createDataFrame([], "run_id bigint, name string, column string")
-    shared = logs.sparkSession.sparkContext.broadcast(passwords)
-
-    def scan(batches):
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for i, pw in enumerate(shared.value):
-            automaton.add_word(pw, i)
-        automaton.make_automaton()
-        for pdf in batches:
-            out_ids, out_pw, out_col = [], [], []
-            for row in pdf.itertuples(index=False):
-                found: dict[int, str] = {}
-                for col in text_cols:
-                    text = getattr(row, col)
-                    if text is None or (isinstance(text, float) and pd.isna(text)):
-                        continue
-                    for _, idx in automaton.iter(text):
-                        found.setdefault(idx, col)
-                rid = getattr(row, id_col)
-                for idx, col in found.items():
-                    out_ids.append(rid)
-                    out_pw.append(shared.value[idx])
-                    out_col.append(col)
-            yield pd.DataFrame({"run_id": out_ids, "password": out_pw, "column": out_col})
-
-    hits = logs.select(id_col, *text_cols).mapInPandas(scan, LEAK_SCHEMA)
-    return hits.join(F.broadcast(creds), "password").select("run_id", "name", "column").distinct()
+    pairs = fleet.where("db_password <> ''").select(F.collect_set(F.struct("name", F.col("db_password").alias("pw"))).alias("pairs"))
+    rows = logs.select(F.col(id_col).alias("run_id"), *text_cols, pairs.scalar().alias("pairs"))
+
+    def leaking(column: str) -> F.Column:
+        found = F.filter("pairs", lambda pair: F.coalesce(F.contains(F.col(column), pair["pw"]), F.lit(False)))
+        return F.transform(found, lambda pair: F.struct(pair["name"].alias("name"), F.lit(column).alias("column")))
+
+    leaks = F.concat(*(leaking(c) for c in text_cols))
+    found = rows.select("run_id", F.inline(leaks))
+    return found.groupBy("run_id", "name").agg(F.min("column").alias("column"))

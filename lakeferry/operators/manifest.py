@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,14 @@ def summarize(manifest_df: DataFrame) -> DataFrame:
     )
 
 
-def describe_error(exc: BaseException) -> str:
-    """First line of an error, without connection details."""
-    text = f"{type(exc).__name__}: {exc}".splitlines()[0]
-    return text[:500]
+def describe_error(exc: BaseException, secrets: tuple[str | None, ...] = ()) -> str:
+    """The whole text of an error, with passwords in URLs, options and settings masked, and those given in ``secrets``."""
+    text = f"{type(exc).__name__}: {exc}"
+    for secret in secrets:
+        if secret:
+            text = text.replace(secret, "***")
+    text = re.sub(r"(?i)\b(password|passwd|pwd)(\s*[=:]\s*)(\"[^\"]*\"|'[^']*'|[^\s&;,)]+)", r"\1\2***", text)
+    return re.sub(r"(//[^/\s:@]+:)[^/\s@]+@", r"\1***@", text)
 
 
 RUN_LOG_SCHEMA = T.StructType(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.text import clean_code, csv_text_at_risk, csv_timestamp_at_risk
-from lakeferry.operators.joins import keyed_join
 
 SIGNED_64_MAX = 9223372036854775807
 
@@ -24,8 +23,8 @@ def orphans(child: DataFrame, parent: DataFrame, key: list[str], ref: str) -> Da
     """
     refs = child.where(F.col(ref).isNotNull()).select(*key[:-1], F.col(ref).alias(key[-1])).distinct()
     parents = parent.select(*key).distinct()
-    missing = keyed_join(refs, parents, key, "left_anti", skewed_left=False).withColumnRenamed(key[-1], ref)
-    return keyed_join(child, missing, [*key[:-1], ref], "left_semi")
+    missing = refs.join(parents, key, "left_anti").withColumnRenamed(key[-1], ref)
+    return child.join(missing, [*key[:-1], ref], "left_semi")
 
 
 def key_collisions(df: DataFrame, key: str, scope: str) -> DataFrame:

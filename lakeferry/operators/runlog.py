@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.text import norm_status, utc_date, whole_units
-from lakeferry.operators.joins import keyed_join
 from lakeferry.sources.reading import BASE_TABLE
 
 HOUR_MICROS = 3_600_000_000
@@ -30,16 +29,20 @@ def _ok(col: F.Column) -> F.Column:
 
 
 def run_summary(run_log: DataFrame) -> DataFrame:
-    """Per schema and run day: tables that ended ok, rows they wrote, tables that did not."""
-    tables = run_log.where(F.col("source_table").isNotNull()).withColumn("run_day", utc_date(F.col("started_at")))
+    """Per schema and run day with an attempt: tables that ended ok, rows they wrote, tables that did not.
+
+    A day on which the schema failed before its first table has no tables, so its counts are 0.
+    """
+    tables = run_log.withColumn("run_day", utc_date(F.col("started_at")))
     last = tables.groupBy("source_schema", "run_day", "source_table").agg(
         F.max_by(F.struct("status", "rows_written"), F.struct("attempt", "started_at")).alias("a")
     )
-    ok = _ok(F.col("a.status"))
+    named = F.col("source_table").isNotNull()
+    ok = named & _ok(F.col("a.status"))
     return last.groupBy("source_schema", "run_day").agg(
         F.count_if(ok).alias("table_count"),
         F.coalesce(F.sum(F.when(ok, F.col("a.rows_written"))), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count_if(~ok).alias("failed_count"),
+        F.count_if(named & ~_ok(F.col("a.status"))).alias("failed_count"),
     )
 
 
@@ -148,8 +151,8 @@ def stale_landed_tables(run_log: DataFrame, fleet: DataFrame, catalog: DataFrame
     existing = catalog.where(F.col("table_type") == BASE_TABLE).select(
         F.col("table_schema").alias("db_name"), F.col("table_name").alias("source_table")
     )
-    present = keyed_join(names, existing, ["db_name"]).select("source_schema", "source_table").distinct()
-    stale = keyed_join(landed, present, ["source_schema", "source_table"], "left_anti")
+    present = names.join(existing, ["db_name"]).select("source_schema", "source_table").distinct()
+    stale = landed.join(present, ["source_schema", "source_table"], "left_anti")
     return stale.select(
         "source_schema", "source_table", F.col("k.started_at").alias("last_ok_start"), F.col("k.path").alias("last_path")
     )

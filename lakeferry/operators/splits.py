@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.joins import keyed_join
 
 
 def equal_width_plan(df: DataFrame, column: str, n: int, by: str) -> DataFrame:
@@ -28,7 +27,7 @@ def equal_width_plan(df: DataFrame, column: str, n: int, by: str) -> DataFrame:
         "__stride",
         F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.lit(n))).cast("bigint"),
     )
-    rows = keyed_join(df.select(by, column), bounds, [by])
+    rows = df.select(by, column).join(bounds, [by])
     idx = F.when(c.isNull(), 1).otherwise(
         F.least(F.lit(n), F.greatest(F.lit(1), F.floor((c - F.col("__lo")) / F.col("__stride")) + 1))
     )
@@ -151,7 +150,7 @@ def hot_values(df: DataFrame, column: str, by: str, min_share: float = 0.015) ->
     c = F.col(column)
     per_value = df.where(c.isNotNull()).groupBy(by, column).agg(F.count(F.lit(1)).alias("__n"))
     totals = per_value.groupBy(by).agg(F.sum("__n").alias("__t"))
-    shares = keyed_join(per_value, totals, [by]).withColumn(
+    shares = per_value.join(totals, [by]).withColumn(
         "share_estimate", F.col("__n").cast("double") / F.col("__t").cast("double")
     )
     return shares.where(F.col("share_estimate") >= min_share).select(by, column, "share_estimate")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE
 from lakeferry.functions.text import micros_between, whole_units
-from lakeferry.operators.joins import keyed_join
 
 KEY = (SOURCE_SCHEMA, "account_id")
 CURSOR = "updated_at"
@@ -170,7 +169,7 @@ def late_rows(df: DataFrame, key_cols: Sequence[str] = ("account_id",)) -> DataF
     per_batch = distinct.groupBy(SOURCE_SCHEMA, BATCH).agg(F.max(CURSOR).alias("__hi"))
     w = Window.partitionBy(SOURCE_SCHEMA).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(SOURCE_SCHEMA, BATCH, F.max("__hi").over(w).alias("prev_high"))
-    joined = keyed_join(distinct, marks, [SOURCE_SCHEMA, BATCH])
+    joined = distinct.join(marks, [SOURCE_SCHEMA, BATCH])
     late = joined.where(
         F.col(CURSOR).isNotNull() & F.col("prev_high").isNotNull() & (F.col(CURSOR) <= F.col("prev_high"))
     )

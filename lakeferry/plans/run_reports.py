@@ -19,13 +19,14 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RUN_SUMMARY_SQL = r"""
-WITH t AS (SELECT *, CAST(timezone('UTC', started_at) AS DATE) AS run_day FROM run_log WHERE source_table IS NOT NULL),
+WITH t AS (SELECT *, CAST(timezone('UTC', started_at) AS DATE) AS run_day FROM run_log),
 k AS (SELECT *, row_number() OVER (PARTITION BY source_schema, run_day, source_table
                                    ORDER BY attempt DESC, started_at DESC) AS rn FROM t)
 SELECT source_schema, run_day,
-       count(*) FILTER (WHERE lower(status) = 'ok') AS table_count,
-       CAST(coalesce(sum(rows_written) FILTER (WHERE lower(status) = 'ok'), 0) AS BIGINT) AS row_count,
-       count(*) FILTER (WHERE lower(status) <> 'ok') AS failed_count
+       count(source_table) FILTER (WHERE lower(status) = 'ok') AS table_count,
+       CAST(coalesce(sum(rows_written) FILTER (WHERE lower(status) = 'ok' AND source_table IS NOT NULL), 0) AS BIGINT)
+           AS row_count,
+       count(source_table) FILTER (WHERE lower(status) <> 'ok') AS failed_count
 FROM k WHERE rn = 1 GROUP BY source_schema, run_day
 """
 

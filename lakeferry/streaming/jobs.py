@@ -34,15 +34,13 @@ HOUR_MICROS = 3_600_000_000
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """New Parquet files of ``folder`` (matching ``pattern``) as a stream of rows."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """New Parquet files of ``folder`` (matching ``pattern``) as a stream of rows; all that wait make one micro-batch."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_to_end(query) -> None:

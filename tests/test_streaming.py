@@ -47,7 +47,7 @@ def test_upserts_match_the_batch_merge_in_any_order(spark, scratch):
         root = f"{scratch}/u{i}"
         _files(spark, df, f"{root}/in", order)
         for _ in range(2):
-            jobs.upsert_stream(jobs.file_stream(spark, f"{root}/in", schema), f"{root}/current", f"{root}/cp")
+            jobs.upsert_stream(jobs.file_stream(spark, f"{root}/in", schema, files_per_batch=1), f"{root}/current", f"{root}/cp")
         got = jobs.read_current_state(spark, f"{root}/current").select(*schema.fieldNames())
         assert sorted(tuple(r) for r in got.collect()) == expected
 
@@ -64,7 +64,7 @@ def test_hourly_counts_count_late_rows_once(spark, scratch):
     df = spark.createDataFrame(rows, "db_name string, logged_at timestamp, action string, part int")
     _files(spark, df, f"{scratch}/in", [0, 1, 2])
     for _ in range(2):
-        jobs.hourly_counts_stream(jobs.file_stream(spark, f"{scratch}/in", df.drop("part").schema), f"{scratch}/out", f"{scratch}/cp")
+        jobs.hourly_counts_stream(jobs.file_stream(spark, f"{scratch}/in", df.drop("part").schema, files_per_batch=1), f"{scratch}/out", f"{scratch}/cp")
     got = {
         (r.db_name, r.action, r.hour.astimezone(UTC).hour if r.hour.tzinfo else r.hour.hour): r.events
         for r in jobs.latest_per_key(spark, f"{scratch}/out", ["db_name", "action", "hour"]).collect()
@@ -85,7 +85,7 @@ def test_alerts_are_delivered_once(spark, scratch):
     _files(spark, df, f"{scratch}/in", [0, 1, 2])
     for _ in range(2):
         jobs.failure_alerts_stream(
-            jobs.file_stream(spark, f"{scratch}/in", df.drop("part").schema),
+            jobs.file_stream(spark, f"{scratch}/in", df.drop("part").schema, files_per_batch=1),
             f"{scratch}/alerts", f"{scratch}/deliveries", f"{scratch}/cp",
         )
     alerts = jobs.latest_per_key(spark, f"{scratch}/alerts", ["source_schema", "run_day"]).collect()
