@@ -84,7 +84,7 @@ def extract_table(
 def _failed(
     source: Source, table: str | None, fmt: str | None, exc: BaseException | str, started: dt.datetime | None = None
 ) -> TableResult:
-    error = exc if isinstance(exc, str) else describe_error(exc)
+    error = exc if isinstance(exc, str) else describe_error(exc, (source.password, getattr(source.connector, "password", None)))
     now = _now()
     return TableResult(
         source.name, source.host, table, None, fmt, None, None, FAILED, error, started_at=started or now, ended_at=now
