@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,10 @@ from lakeferry.llm.tables import put, table
 
 #: Parts whose totals a worker remembers, and token pairs.
 CACHED = 1_000_000
-_CHUNK = re.compile(r" ?[^ \n]+|\n")
+#: Longest prefix whose last token is remembered, as other words begin alike.
+SHARED = 16
+#: Words, the marks after them, anything else between spaces, and line feeds.
+_CHUNK = re.compile(r" ?[^\W\d_]++(?=[ \n,.]|\Z)|[,.]+(?=[ \n]|\Z)| ?[^ \n]+|\n")
 #: White space whose split depends on what surrounds it.
 _IRREGULAR = re.compile(r"\s\s|\s\Z")
 
@@ -33,30 +36,29 @@ class PrefixCounter:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.longest = max(map(len, self.vocabulary))
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart = _Apart(self.tokenizer)
+        self.last_tokens: dict[str, str] = {}
         self.chunks = _Totals(self)
 
-    def _stay_apart(self, a: str, b: str) -> bool:
-        key = (a, b)
-        if key not in self.apart:
-            if len(self.apart) >= CACHED:
-                self.apart.clear()
-            self.apart[key] = [t.value for t in self.tokenizer.model.tokenize(a + b)] == [a, b]
-        return self.apart[key]
-
     def prefixes(self, piece: str) -> list[int]:
         """Tokens of each prefix of a piece, from the empty one on; a piece has a character for each byte."""
         counts, last = [0], [""]
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in self.vocabulary and (not start or self._stay_apart(last[start], token)):
-                    break
-            counts.append(counts[start] + 1)
+            token = self.last_tokens.get(piece[:end]) if end <= SHARED else None
+            if token is None:
+                # Mostly the last token grows.  As only one last token fits, any order finds it.
+                for start in chain((end - 1 - len(last[-1]),), range(end - 1, -1, -1)):
+                    token = piece[start:end]
+                    if token in self.vocabulary and self.apart[last[start], token]:
+                        break
+                if end <= SHARED:
+                    self.last_tokens[piece[:end]] = token
+            counts.append(counts[end - len(token)] + 1)
             last.append(token)
+        if len(self.last_tokens) >= CACHED:
+            self.last_tokens.clear()
         return counts
 
     def split(self, text: str) -> list[tuple[str, int]]:
@@ -73,17 +75,19 @@ class PrefixCounter:
             return [x for x in [*out, text[at:]] if x]
         return [text] if _IRREGULAR.search(text) else _CHUNK.findall(text)
 
-    def total(self, text: str) -> int:
-        return sum(map(self.chunks.__getitem__, self.parts(text)))
-
-    def fitting(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix of at most ``budget`` tokens that ends inside or after a word, not in white space."""
-        parts, at, used = self.parts(text), 0, 0
-        totals = list(accumulate(map(self.chunks.__getitem__, parts)))
-        if not parts or totals[-1] <= budget:
-            return len(text)
-        crossing = next(i for i, n in enumerate(totals) if n > budget)
-        at, used = sum(map(len, parts[:crossing])), totals[crossing - 1] if crossing else 0
+    def measure(self, text: str, budget: int) -> tuple[int, int]:
+        """Tokens of the text, and characters of its longest prefix of at most ``budget`` tokens.
+
+        A prefix that is not the whole text ends inside or after a word, not in white space.
+        """
+        parts = self.parts(text)
+        sizes = list(map(self.chunks.__getitem__, parts))
+        total = sum(sizes)
+        return total, len(text) if total <= budget else self._cut(text, parts, sizes, budget)
+
+    def _cut(self, text: str, parts: list[str], sizes: list[int], budget: int) -> int:
+        crossing = next(i for i, n in enumerate(accumulate(sizes)) if n > budget)
+        at, used = sum(map(len, parts[:crossing])), sum(sizes[:crossing])
         best = begin = at
         if self.special.fullmatch(parts[crossing]):
             return len(text[:best].rstrip())
@@ -100,6 +104,21 @@ class PrefixCounter:
         return len(text[:best].rstrip())
 
 
+class _Apart(dict):
+    """Whether the encoder leaves a token apart from the one before it ("" at the start of a piece)."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= CACHED:
+            self.clear()
+        before, token = pair
+        tokens = [t.value for t in self.tokenize(before + token)]
+        self[pair] = apart = tokens == ([before, token] if before else [token])
+        return apart
+
+
 class _Totals(dict):
     def __init__(self, counter: PrefixCounter):
         self.counter = counter
@@ -138,9 +157,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     def count(texts: pa.Array) -> pa.Array:
         own, totals, fits = counter(tokenizer), [], []
         for text in texts:
-            text = text.as_py() or ""
-            totals.append(own.total(text))
-            fits.append(own.fitting(text, limit) if totals[-1] > limit else len(text))
+            total, fit = own.measure(text.as_py() or "", limit)
+            totals.append(total), fits.append(fit)
         return pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(fits, pa.int64())], ["n", "fit"])
 
     counted = docs.withColumn("_tokens", count("text"))

@@ -77,8 +77,8 @@ def test_token_counts_of_texts_and_prefixes(docs, texts, empty):
     counter = token_counts.PrefixCounter(path)
     for word in ["unbelievably", "anorher", "thtiontion", "aaaaaaaa"]:
         assert counter.prefixes(word) == [count(word[:i]) for i in range(len(word) + 1)]
-    for text in ["it'll  be\n\n ok<|endoftext|> é日本 ", "  ", "\t\n", "a b"]:
-        assert counter.total(text) == count(text)
+    for text in ["foo, bar.baz, don't.", "it'll  be\n\n ok<|endoftext|> é日本 ", "  ", "\t\n", "a b"]:
+        assert counter.measure(text, 100) == (count(text), len(text))
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
