@@ -4,8 +4,9 @@
 doubled as RFC 4180 asks, NULL is written as ``\\N`` so it stays distinct from
 the empty string, white space is not trimmed and timestamps keep their
 microseconds.  The one value it cannot keep is the literal text ``\\N``, which
-reads back as NULL.  Binary and nested columns are refused; land those tables
-as Parquet.
+reads back as NULL.  CSV cannot hold binary values: a landed table keeps them as
+base64 text, and its schema beside the rows (``_schema.json``) tells readers which
+columns to turn back.  Nested columns are refused; land those tables as Parquet.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeferry import storage
 from lakeferry.config import Target, normalize_format
 
 NULL_TOKEN = "\\N"
+SCHEMA_FILE = "_schema.json"
 
 # Writer options of faithful CSV.
 CSV_FAITHFUL_WRITE = {
@@ -55,6 +58,21 @@ def csv_unsupported_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, bad)]
 
 
+def encode_binary(df: DataFrame) -> DataFrame:
+    """Binary columns as base64 text, in place."""
+    return df.withColumns({f.name: F.base64(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.BinaryType)})
+
+
+def stored_as_text(schema: T.StructType) -> T.StructType:
+    """The schema of the CSV files of a table: binary columns are text there."""
+    return T.StructType(
+        [
+            T.StructField(f.name, T.StringType(), f.nullable, {"comment": "base64"}) if isinstance(f.dataType, T.BinaryType) else f
+            for f in schema.fields
+        ]
+    )
+
+
 def write_parquet(df: DataFrame, path: str, options: dict | None = None) -> None:
     """Replace the directory at ``path`` with ``df`` as Parquet."""
     df.write.mode("overwrite").options(**(options or {})).parquet(path)
@@ -77,12 +95,13 @@ def write_csv(
 
 
 def write_snapshot(df: DataFrame, path: str, target: Target) -> None:
-    """Overwrite ``path`` in the target's format."""
+    """Overwrite ``path`` in the target's format; CSV gets its schema beside the rows."""
     fmt = normalize_format(target.format)
     if fmt == "parquet":
         write_parquet(df, path, target.options)
     else:
-        write_csv(df, path, target.faithful_csv, target.options)
+        write_csv(encode_binary(df), path, target.faithful_csv, target.options)
+        storage.write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())
 
 
 def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:

@@ -1,8 +1,8 @@
 """Incremental extraction: land only rows beyond the last committed cursor.
 
 Layout: batches land under ``<root>/<schema>/<table>/_batch=<n>/``; the cursor
-state is a small Parquet table under ``<root>/_state/<schema>/<table>/``,
-outside the table's folder, with one row per non-empty batch.
+state is a table of small JSON files under ``<root>/_state/<schema>/<table>/``,
+outside the table's folder, with one file and row per non-empty batch.
 
 A run reads the committed high mark ``lo``, fixes the new high mark ``hi`` at
 the source, lands ``lo < cursor <= hi`` (the filter is pushed into the source)
@@ -10,9 +10,12 @@ and commits the state row only after the batch's files are written.  A
 restart reruns the uncommitted batch into the same folder, replacing it, so
 nothing is lost or landed twice; readers only see committed batches.
 
+A row updated while its batch is being landed gets a cursor beyond ``hi`` and
+comes with the next run; the state holds the number of rows really written.
+
 A schedule of runs (``runs``: the instants of consecutive runs) can be caught
-up in one pass over the source: every row goes to the first run whose instant
-lies after its cursor, as it would have if each run had happened on time.
+up in one call: every row goes to the first run whose instant lies after its
+cursor, as it would have if each run had happened on time.
 Rows with a NULL cursor are never landed; rows whose cursor is lowered below
 a committed mark are missed, which the full ``refresh`` remedies.
 """
@@ -20,17 +23,16 @@ a committed mark are missed, which the full ``refresh`` remedies.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.config import ConfigError, Source, Target, check_name
-from lakeferry.operators.sinks import counted
 from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
-from lakeferry.sources.connectors import sql_string
 from lakeferry.sources.reading import read_query, read_table, source_bounds
 
 BATCH = "_batch"
@@ -70,7 +72,7 @@ def read_state(spark: SparkSession, target: Target, folder: str, table: str) ->
     path = state_path(target, folder, table)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+    return spark.read.schema(STATE_SCHEMA).json(path)
 
 
 def read_batches(spark: SparkSession, target: Target, folder: str, table: str) -> DataFrame:
@@ -100,7 +102,7 @@ def read_committed_batches(
         return None
     path = F.col("_metadata.file_path")
     last = (
-        spark.read.schema(STATE_SCHEMA).parquet(*states)
+        spark.read.schema(STATE_SCHEMA).json(states)
         .select(F.regexp_extract(path, r"/_state/([^/]+)/[^/]+/[^/]+$", 1).alias("__folder"), "batch")
         .groupBy("__folder")
         .agg(F.max("batch").alias("__last"))
@@ -116,8 +118,13 @@ def read_committed_batches(
 
 
 def cursor_text(col: Column, data_type: T.DataType) -> Column:
-    """Cursor value as text; timestamps keep all six fraction digits."""
-    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
+    """Cursor value as text; timestamps keep all six fraction digits, and instants their zone offset.
+
+    With its offset, an instant means the same in a later session of another time zone.
+    """
+    if isinstance(data_type, T.TimestampType):
+        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
+    if isinstance(data_type, T.TimestampNTZType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return col.cast("string")
 
@@ -153,7 +160,8 @@ def delta_rows(
     The cursor comparisons are plain column predicates, so they reach the
     source (the JDBC ``WHERE`` or the Parquet scan's pushed filters).
     """
-    df = read_table(spark, source, table)
+    split_by, num_splits = source.splits.get(table, (None, 1))
+    df = read_table(spark, source, table, split_by=split_by, num_splits=num_splits)
     field = df.schema[cursor]
     cur = F.col(cursor)
     cond = cur.isNotNull()
@@ -169,13 +177,13 @@ def delta_rows(
     return df.where(cond).withColumn("__run", run_index), field
 
 
-def high_mark_sql(dialect, table: str, cursor: str, mark: str | None) -> str:
-    """Source query for the rows beyond ``mark`` and their greatest cursor."""
+def high_mark_sql(dialect, cursor: str, mark: str | None) -> str:
+    """Source query for the rows of ``{source}`` beyond ``mark`` and their greatest cursor."""
     quoted = dialect.quote_name(cursor)
     where = f"{quoted} IS NOT NULL"
     if mark is not None:
-        where += f" AND {quoted} > {sql_string(mark)}"
-    return f"SELECT COUNT(*) AS n, MAX({quoted}) AS hi FROM {{{table}}} WHERE {where}"
+        where += f" AND {quoted} > {dialect.string(mark)}"
+    return f"SELECT COUNT(*) AS n, MAX({quoted}) AS hi FROM {{source}} WHERE {where}"
 
 
 def source_high_mark(
@@ -186,7 +194,7 @@ def source_high_mark(
     Over JDBC this is one aggregate query answered by the database (on the
     cursor's index), so the cursor column is never pulled into Spark.
     """
-    found = read_query(spark, source, high_mark_sql(source.connector.dialect, table, cursor, mark))
+    found = read_query(spark, source, high_mark_sql(source.connector.dialect, cursor, mark), {"source": table})
     row = found.select("n", "hi", cursor_text(F.col("hi"), found.schema["hi"].dataType).alias("hi_text")).first()
     if row is None or not row["n"]:
         return []
@@ -203,6 +211,7 @@ def extract_incremental(
     runs: Sequence[dt.datetime] | None = None,
     at: dt.datetime | None = None,
     folder: str | None = None,
+    batches_per_pass: int = 100,
 ) -> list[BatchResult]:
     """Land the rows beyond the committed cursor as new batches.
 
@@ -211,7 +220,9 @@ def extract_incremental(
     instants on the cursor's scale, ascending) rows land in the batch of the
     first run after their cursor, each batch stamped with its run's instant
     (taken as UTC), and rows at or after the last run wait for a later run.
-    Batch numbers count non-empty runs only.
+    Batch numbers count non-empty runs only.  One pass over the source writes up to
+    ``batches_per_pass`` batches, which are then committed one by one; a stop
+    repeats that pass at most.
     """
     from lakeferry import storage
 
@@ -237,54 +248,43 @@ def extract_incremental(
         )
     else:
         stats = source_high_mark(spark, source, table, cursor, mark, field.dataType)
-    if not stats:
-        return []
-    run_at = list(runs) if runs else [at or dt.datetime.now(dt.timezone.utc)]
-    batches = {s["__run"]: last_batch + i + 1 for i, s in enumerate(stats)}
-    stamps = {}
-    for s in stats:
-        instant = run_at[s["__run"]]
-        stamps[s["__run"]] = instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
-
-    batch_col = F.create_map(*[F.lit(x) for k, b in batches.items() for x in (k, b)])[F.col("__run")]
-    ts_col = F.create_map(
-        *[x for k, t in stamps.items() for x in (F.lit(k), F.lit(t).cast("timestamp"))]
-    )[F.col("__run")]
-    stamped = replace_or_append(
-        delta,
-        {EXTRACTION_TS: ts_col, SOURCE_SCHEMA: F.lit(source.name), SOURCE_TABLE: F.lit(table)},
-    ).withColumn(BATCH, batch_col.cast("int")).drop("__run")
-    # Rows that reach the source after the marks were fixed wait for the next run.
-    high = F.lit(stats[-1]["hi_text"]).cast(field.dataType)
-    stamped, obs = counted(stamped.where(cur <= high))
-
-    if storage.exists(spark, live):
-        # Replace only the batch folders written now (an uncommitted rerun included).
-        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        # A first load has nothing to replace: write straight into a new folder.
-        writer = stamped.write.mode("errorifexists")
-    writer.partitionBy(BATCH).parquet(live)
-
-    expected = sum(int(s["n"]) for s in stats)
-    if int(obs.get["rows"]) != expected:
-        raise RuntimeError(f"{table}: source changed below the high mark while landing; rerun")
-    results = [
-        BatchResult(source.name, table, batches[s["__run"]], s["hi"], int(s["n"]), stamps[s["__run"]])
-        for s in stats
-    ]
-    commit = spark.createDataFrame(
-        [
-            (source.name, table, batches[s["__run"]], [cursor], [s["hi_text"]], int(s["n"]))
-            for s in stats
-        ],
-        STATE_SCHEMA,
-    )
-    # The state rows are committed only after every batch's files exist.
-    commit.coalesce(1).write.mode("append").parquet(state_path(target, folder, table))
+    run_at = runs or [at or dt.datetime.now(dt.timezone.utc)]
+    results: list[BatchResult] = []
+    for i in range(0, len(stats), batches_per_pass):
+        part = stats[i : i + batches_per_pass]
+        numbers = {s["__run"]: last_batch + k + 1 for k, s in enumerate(part)}
+        instants = {r: run_at[r] if run_at[r].tzinfo else run_at[r].replace(tzinfo=dt.timezone.utc) for r in numbers}
+        # Rows that reach the source after the marks were fixed wait for the next run.
+        rows = delta.where(cur <= F.lit(part[-1]["hi_text"]).cast(field.dataType))
+        if mark is not None:
+            rows = rows.where(cur > F.lit(mark).cast(field.dataType))
+        of_run = lambda values: F.create_map(*[x for r, v in values.items() for x in (F.lit(r), F.lit(v))])[F.col("__run")]
+        lineage = {EXTRACTION_TS: of_run(instants).cast("timestamp"), SOURCE_SCHEMA: F.lit(source.name), SOURCE_TABLE: F.lit(table)}
+        stamped = replace_or_append(rows, lineage).withColumn(BATCH, of_run(numbers).cast("int")).drop("__run")
+        written = Observation("batches")
+        stamped = stamped.observe(written, *[F.count_if(F.col(BATCH) == n).alias(f"b{n}") for n in numbers.values()])
+        writer = stamped.write.mode("append")
+        if any(storage.exists(spark, f"{live}/{BATCH}={n}") for n in numbers.values()):
+            # An uncommitted run left files: replace them, and only the folders written now.
+            writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BATCH).parquet(live)
+        for s in part:
+            n = numbers[s["__run"]]
+            count = int(written.get[f"b{n}"])
+            if count:  # none when every row was updated again in the meantime
+                last_batch, mark = n, s["hi_text"]
+                _commit(spark, state_path(target, folder, table), (source.name, table, n, [cursor], [mark], count))
+                results.append(BatchResult(source.name, table, n, s["hi"], count, instants[s["__run"]]))
     return results
 
 
+def _commit(spark: SparkSession, path: str, row: tuple) -> None:
+    """Add one batch's row to the state, after the batch's files."""
+    from lakeferry import storage
+
+    storage.write_text(spark, f"{path}/batch-{row[2]:08d}.json", json.dumps(dict(zip(STATE_SCHEMA.names, row))) + "\n")
+
+
 def weekly_runs(start: dt.datetime, high, period: dt.timedelta) -> list[dt.datetime]:
     """Ends of consecutive windows from ``start`` up to the first window that
     starts after ``high`` (which therefore finds nothing new)."""
@@ -303,25 +303,18 @@ def backfill_incremental(
     start: dt.datetime,
     period: dt.timedelta = dt.timedelta(days=7),
     *,
-    windows_per_commit: int = 4,
     folder: str | None = None,
 ) -> list[BatchResult]:
     """Catch a large table up from empty state in cursor windows of ``period``.
 
     Window k covers [start + (k-1)·period, start + k·period); the first also
     takes every earlier cursor.  The windows up to the source's current
-    maximum are landed ``windows_per_commit`` at a time, each group followed
-    by its state commit, so a stopped backfill resumes after the last
-    committed window.
+    maximum are landed and committed one after the other, so a stopped
+    backfill resumes after the last committed window.
     """
     high = source_bounds(spark, source, table, cursor)[1]
     runs = weekly_runs(start, high, period)
-    results: list[BatchResult] = []
-    for i in range(0, len(runs), max(1, windows_per_commit)):
-        results += extract_incremental(
-            spark, source, table, target, cursor, runs=runs[i : i + windows_per_commit], folder=folder
-        )
-    return results
+    return extract_incremental(spark, source, table, target, cursor, runs=runs, folder=folder, batches_per_pass=1) if runs else []
 
 
 def read_after(

@@ -4,7 +4,7 @@ The new snapshot is written under ``<root>/_staging/...`` in a folder of its
 own run, its row count is checked against the count observed while writing,
 then the live folder is moved aside to ``<root>/_previous/...``, the staged
 folder is moved in, and only then is the moved-aside folder removed.  A run
-that fails while writing leaves the live snapshot as it was.  A run stopped
+that fails while writing removes what it staged and leaves the live snapshot as it was.  A run stopped
 between the two moves leaves no live folder; the next run first moves the
 newest moved-aside snapshot back.  Renames are atomic on HDFS and local disks
 but not on object stores, where the swap is a copy.
@@ -60,11 +60,15 @@ def refresh_landed(
     run = _run_id()
     staged = f"{staging_root}/{run}"
     observed, obs = counted(df)
-    write_snapshot(observed, staged, target)
-    rows = int(obs.get["rows"])
-    on_disk = read_landed_path(spark, staged, target.format, df.schema).count()
-    if on_disk != rows:
-        raise StagedCountMismatch(f"{table}: wrote {rows} rows, staged files hold {on_disk}")
+    try:
+        write_snapshot(observed, staged, target)
+        rows = int(obs.get["rows"])
+        on_disk = read_landed_path(spark, staged, target.format, df.schema).count()
+        if on_disk != rows:
+            raise StagedCountMismatch(f"{table}: wrote {rows} rows, staged files hold {on_disk}")
+    except Exception:
+        storage.delete(spark, staged)
+        raise
     aside = f"{previous_root}/{run}"
     had_live = storage.exists(spark, live)
     if had_live:

@@ -51,7 +51,11 @@ class Dialect:
         return f"{self.quote_name(database)}.{self.quote_name(table)}"
 
     def catalog_query(self, database: str) -> str:
-        return self.list_tables_sql.format(database=sql_string(database))
+        return self.list_tables_sql.format(database=self.string(database))
+
+    def string(self, value: str) -> str:
+        """A string literal; MySQL and Spark read a backslash as an escape, so it is doubled there."""
+        return sql_string(value.replace("\\", "\\\\") if self.quote == "`" else value)
 
 
 def sql_string(value: str) -> str:
@@ -104,11 +108,14 @@ class Connector(ABC):
         """All rows and columns of one table, read lazily."""
 
     @abstractmethod
-    def read_query(self, spark: SparkSession, database: str, sql: str) -> DataFrame:
+    def read_query(
+        self, spark: SparkSession, database: str, sql: str, tables: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Run ``sql`` inside the source.
 
         Tables are written as ``{name}`` placeholders; the connector puts in
-        the quoted, database-qualified name.
+        the quoted, database-qualified name.  ``tables`` maps placeholders to
+        table names that cannot be written as one, such as ``my table``.
         """
 
     @abstractmethod
@@ -162,12 +169,12 @@ class JdbcConnector(Connector):
             "dbtable", self.dialect.qualify(database, table)
         ).load()
 
-    def bind(self, database: str, sql: str) -> str:
-        refs = {name: self.dialect.qualify(database, name) for name in table_references(sql)}
+    def bind(self, database: str, sql: str, tables: Mapping[str, str] | None = None) -> str:
+        refs = {name: self.dialect.qualify(database, (tables or {}).get(name, name)) for name in table_references(sql)}
         return _PLACEHOLDER.sub(lambda m: refs[m.group(1)], sql)
 
-    def read_query(self, spark, database, sql):
-        return self._reader(spark, database).option("query", self.bind(database, sql)).load()
+    def read_query(self, spark, database, sql, tables=None):
+        return self._reader(spark, database).option("query", self.bind(database, sql, tables)).load()
 
     def list_tables(self, spark, database):
         found = self._reader(spark, database).option(
@@ -209,8 +216,8 @@ class FrameConnector(Connector):
             raise SourceTableMissing(f"{database}.{table}")
         return df
 
-    def read_query(self, spark, database, sql):
-        frames = {name: self.read_table(spark, database, name) for name in table_references(sql)}
+    def read_query(self, spark, database, sql, tables=None):
+        frames = {name: self.read_table(spark, database, (tables or {}).get(name, name)) for name in table_references(sql)}
         return spark.sql(sql, **frames)
 
     def list_tables(self, spark, database):
@@ -248,8 +255,8 @@ class CatalogConnector(Connector):
             raise SourceTableMissing(f"{database}.{table}")
         return spark.table(self.qualified(database, table))
 
-    def read_query(self, spark, database, sql):
-        refs = {name: self.qualified(database, name) for name in table_references(sql)}
+    def read_query(self, spark, database, sql, tables=None):
+        refs = {name: self.qualified(database, (tables or {}).get(name, name)) for name in table_references(sql)}
         return spark.sql(_PLACEHOLDER.sub(lambda m: refs[m.group(1)], sql))
 
     def list_tables(self, spark, database):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeferry import storage
 from lakeferry.config import Target, normalize_format
-from lakeferry.operators.sinks import CSV_FAITHFUL_READ
+from lakeferry.operators.sinks import CSV_FAITHFUL_READ, SCHEMA_FILE, stored_as_text
 
 
 def read_landed(
@@ -18,8 +22,8 @@ def read_landed(
 ) -> DataFrame:
     """A landed table, read by its exact directory (never a glob of the root).
 
-    CSV needs ``schema``: the header holds names only, and inferring types
-    would change values.
+    CSV is read by the schema stored beside the rows; ``schema`` takes its place,
+    and is needed for CSV written by other means.
     """
     return read_landed_path(spark, target.path(schema_name, table), target.format, schema)
 
@@ -32,5 +36,12 @@ def read_landed_path(
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
     if schema is None:
-        raise ValueError("reading landed CSV needs the table's schema")
-    return spark.read.schema(schema).options(**CSV_FAITHFUL_READ).csv(path)
+        if not storage.exists(spark, f"{path}/{SCHEMA_FILE}"):
+            raise ValueError("reading this CSV needs the table's schema")
+        schema = storage.read_text(spark, f"{path}/{SCHEMA_FILE}")
+        schema = T.StructType.fromJson(json.loads(schema))
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    rows = spark.read.schema(stored_as_text(schema)).options(**CSV_FAITHFUL_READ).csv(path)
+    binary = [f.name for f in schema.fields if isinstance(f.dataType, T.BinaryType)]
+    return rows.withColumns({name: F.unbase64(F.col(f"`{name}`")) for name in binary})

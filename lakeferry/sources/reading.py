@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,17 +58,15 @@ def read_table(
     return connector.read_predicates(spark, source.database, table, predicates)
 
 
-def read_query(spark: SparkSession, source: Source, sql: str) -> DataFrame:
-    """Run a query inside the source; tables are written as ``{name}``."""
-    return source.connector.read_query(spark, source.database, sql)
+def read_query(spark: SparkSession, source: Source, sql: str, tables: Mapping[str, str] | None = None) -> DataFrame:
+    """Run a query inside the source; tables are written as ``{name}``, or as a key of ``tables``."""
+    return source.connector.read_query(spark, source.database, sql, tables)
 
 
 def source_bounds(spark: SparkSession, source: Source, table: str, column: str) -> tuple:
     """MIN and MAX of a column, computed by the source (one row returned)."""
     q = source.connector.dialect.quote_name(column)
-    row = read_query(
-        spark, source, f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {{{table}}}"
-    ).first()
+    row = read_query(spark, source, f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {{source}}", {"source": table}).first()
     return (row[0], row[1]) if row else (None, None)
 
 

@@ -104,11 +104,15 @@ def test_split_predicates_cover_everything():
     assert boundary_predicates("`x`", []) == ["1 = 1"]
 
 
+def test_backslashes_in_literals():
+    assert MYSQL.string("a\\b'c") == "'a\\\\b''c'" and DERBY.string("a\\b") == "'a\\b'"
+
+
 def test_high_mark_query_runs_in_the_source():
     from lakeferry.plans.incremental import high_mark_sql
 
     conn = JdbcConnector(mysql_url("db", 3306, "app07_prod"))
-    sql = conn.bind("app07_prod", high_mark_sql(MYSQL, "ledger", "updated_at", "2024-01-01 10:00:00.000000"))
+    sql = conn.bind("app07_prod", high_mark_sql(MYSQL, "updated_at", "2024-01-01 10:00:00.000000"), {"source": "ledger"})
     assert sql == (
         "SELECT COUNT(*) AS n, MAX(`updated_at`) AS hi FROM `app07_prod`.`ledger` "
         "WHERE `updated_at` IS NOT NULL AND `updated_at` > '2024-01-01 10:00:00.000000'"

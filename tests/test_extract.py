@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.config import Source, Target
 from lakeferry.functions.lineage import stamp, with_source
 from lakeferry.operators.manifest import FAILED, OK, manifest, summarize
-from lakeferry.operators.sinks import write_csv
+from lakeferry.operators.sinks import land, write_csv
 from lakeferry.plans import extract as jobs
 from lakeferry.sources.connectors import FrameConnector
 from lakeferry.sources.landed import read_landed, read_landed_path
@@ -171,6 +171,17 @@ def test_csv_refuses_binary_columns(spark, scratch):
         write_csv(df, f"{scratch}/b")
 
 
+def test_landed_csv_keeps_binary_columns(spark, scratch):
+    values = [b"\x00\xff" * 100, b"", None, b"text"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, `b.1` binary")
+    target = Target(scratch, "csv")
+    assert land(df, target, "s", "t")[1] == 4
+    for schema in (None, df.schema):
+        back = read_landed(spark, target, "s", "t", schema)
+        assert back.schema["b.1"].dataType == df.schema["b.1"].dataType
+        assert [r[1] for r in back.orderBy("i").collect()] == values
+
+
 def test_split_scan_by_planned_cuts(spark, scratch):
     from lakeferry.operators.splits import quantile_boundaries
 

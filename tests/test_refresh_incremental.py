@@ -34,6 +34,8 @@ def test_failed_refresh_keeps_the_previous_snapshot(spark, scratch):
     landed = read_landed(spark, target, "s", "t")
     assert sorted((r.id, r.v) for r in landed.collect()) == [(1, "a"), (2, "b2"), (3, "c")]
     assert landed.select("_extraction_ts").distinct().count() == 1
+    _, staged, previous = side_paths(target, "s", "t")
+    assert storage.list_dirs(spark, staged) == storage.list_dirs(spark, previous) == []
 
 
 def test_next_run_recovers_from_a_stop_between_the_moves(spark, scratch):
@@ -103,11 +105,56 @@ def test_catch_up_equals_the_daily_runs(spark, scratch):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_marks_of_instants_survive_a_change_of_time_zone(spark, scratch):
+    rows = "select 1 id, timestamp'2024-10-27 00:30:00Z' updated_at", " union all select 2, timestamp'2024-10-27 01:15:00Z'"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone, query, landed in (("Asia/Tokyo", rows[0], 1), ("Europe/Berlin", rows[0], 0), ("Europe/Berlin", "".join(rows), 1)):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found = incremental.extract_incremental(spark, _source(spark.sql(query)), "t", Target(scratch), "updated_at")
+            assert sum(b.row_count for b in found) == landed
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_row_updated_during_the_load_comes_with_the_next_run(spark, scratch):
+    t = dt.datetime
+    early = _ledger(spark, [(1, t(2024, 1, 1)), (2, t(2024, 1, 2)), (3, t(2024, 1, 3))])
+    late = _ledger(spark, [(1, t(2024, 1, 5)), (2, t(2024, 1, 2)), (3, t(2024, 1, 3))])
+    frames = [late, early]  # the rows are read after the high mark was taken
+    busy = Source("s", "db", FrameConnector(lambda db, name: frames.pop(0) if frames else late), password="")
+    target = Target(scratch)
+    first = incremental.extract_incremental(spark, busy, "t", target, "updated_at")
+    second = incremental.extract_incremental(spark, busy, "t", target, "updated_at")
+    assert [b.row_count for b in first + second] == [2, 1]
+    assert sorted((r.id, r._batch) for r in incremental.read_batches(spark, target, "s", "t").collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_stop_between_two_batches_keeps_the_first(spark, scratch):
+    t, target = dt.datetime, Target(scratch)
+    df = _ledger(spark, [(1, t(2024, 1, 1)), (2, t(2024, 1, 2)), (3, t(2024, 1, 3))])
+    runs = [t(2024, 1, d, 10) for d in (1, 2, 3)]
+    broken = df.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("lost")).cast("bigint")).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        incremental.extract_incremental(spark, _source(broken), "t", target, "updated_at", runs=runs, batches_per_pass=1)
+    assert [r.id for r in incremental.read_batches(spark, target, "s", "t").collect()] == [1]
+    found = incremental.extract_incremental(spark, _source(df), "t", target, "updated_at", runs=runs)
+    assert [(b.batch, b.row_count) for b in found] == [(2, 1), (3, 1)]
+
+
+def test_odd_table_names_are_split_and_loaded(spark, scratch):
+    t, name = dt.datetime, "my o'table-{x}"
+    df = _ledger(spark, [(i, t(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(20)])
+    source = Source("s", "db", FrameConnector(lambda db, own: df if own == name else None), password="", splits={name: ("id", 4)})
+    assert jobs.extract_table(spark, source, name, Target(f"{scratch}/a")).row_count == 20
+    assert incremental.extract_incremental(spark, source, name, Target(f"{scratch}/b"), "updated_at")[0].row_count == 20
+
+
 def test_backfill_windows(spark, scratch):
     t = dt.datetime
     df = _ledger(spark, [(1, t(2023, 12, 30)), (2, t(2024, 1, 3)), (3, t(2024, 1, 20)), (4, None)])
     res = incremental.backfill_incremental(
-        spark, _source(df), "t", Target(scratch), "updated_at", t(2024, 1, 1), windows_per_commit=1
+        spark, _source(df), "t", Target(scratch), "updated_at", t(2024, 1, 1)
     )
     assert [(b.batch, b.row_count) for b in res] == [(1, 2), (2, 1)]
     assert incremental.weekly_runs(t(2024, 1, 1), t(2024, 1, 20), dt.timedelta(days=7))[-1] == t(2024, 1, 29)
