@@ -202,6 +202,29 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty, licenses.known_licenses(spark)).count() == 0
 
 
+def test_whole_license_texts_and_file_headers(spark):
+    usual = {
+        "MIT": "MIT License", "ISC": "ISC License", "Apache-2.0": "Apache License", "MPL-2.0": "Mozilla Public License Version 2.0",
+        "BSD-2-Clause": "Redistribution and use", "BSD-3-Clause": "Redistribution and use", "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE",
+        "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE", "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE",
+        "CC-BY-4.0": "Attribution 4.0", "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+    }
+    rows = [(name, "Copyright 2020 Nobody\n" + licenses.TEXTS[name][licenses.TEXTS[name].index(start):]) for name, start in usual.items()]
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Nobody Inc. nor").replace("\n3. ", "\n * ")
+    rows += [("bullets", bsd.replace("\n1. ", "\n * ").replace("\n2. ", "\n * "))]
+    rows += [("short", licenses.TEXTS["Apache-2.0"].split("   APPENDIX")[0])]
+    apache = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file\nimport os'
+    gnu = """ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    rows += [("apache header", apache), ("gnu header", gnu)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), licenses.known_licenses(spark))
+    found = {r.doc_id: r for r in found.collect()}
+    whole = {name: name for name in usual} | {"bullets": "BSD-3-Clause", "short": "Apache-2.0", "apache header": None, "gnu header": None}
+    assert {name: r.license_id for name, r in found.items()} == whole
+    assert (found["apache header"].notices, found["gnu header"].notices) == (["Apache-2.0"], ["GPL-3.0-or-later"])
+
+
 def test_repeated_substrings(docs, texts, empty):
     first: dict[tuple, int] = {}
     for i, text in texts:
