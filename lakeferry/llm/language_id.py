@@ -72,8 +72,6 @@ def proportions(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
     share, value = fit(chosen)
     while len(chosen) > 1:
         smaller = np.delete(chosen, np.argmin(share))
-        if share.max() > 0.9:  # the rest are tried together
-            smaller = chosen[[np.argmax(share)]]
         other, better = fit(smaller)
         if better < value:
             break

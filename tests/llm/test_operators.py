@@ -107,6 +107,20 @@ def test_language_mixture(spark, empty):
     assert language_id.identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), none, nothing).first().lang_pred == "und"
 
 
+SENTENCES = {
+    "en": "the house and the garden are over there with them ", "de": "das haus und der garten sind dort drüben bei ihnen ",
+    "fr": "la maison et le jardin se trouvent là-bas avec eux ", "es": "los niños juegan cerca del río cuando hace mucho calor ",
+}
+
+
+def test_small_second_language():
+    counts = np.stack([np.bincount(language_id._trigrams(text * 50), minlength=language_id.BUCKETS) + 0.5 for text in SENTENCES.values()], 1)
+    text = np.bincount(language_id._trigrams(SENTENCES["en"] * 93 + SENTENCES["fr"] * 7), minlength=language_id.BUCKETS)
+    found = language_id.proportions(text, counts / counts.sum(0))
+    assert [name for name, share in zip(SENTENCES, found) if share] == ["en", "fr"]
+    assert 0.9 < found[0] < 0.96
+
+
 def test_packing_is_a_round_trip(docs, texts, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
