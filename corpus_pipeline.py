@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from lakeferry.llm import decontamination, jaccard_join, language_id, line_dedup, packing
 from lakeferry.llm.tables import stored, table
 
-#: The main language of a text must make up this share of it.
-LEAST_SHARE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no known language mainly explains."""
+    """Drop texts without letters and those that no mixture of the known languages explains; without labels no language is known."""
     languages, model = language_id.trigram_model(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = language_id.least_likelihood(docs, languages, model)
     found = language_id.identify_languages(docs, languages, model)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(*docs.columns)
+    return found.where(F.col("likelihood") >= least).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from lakeferry.llm.tables import put, small_batches, table
 
 BUCKETS = 1 << 15
 STEPS = 12
+#: How many times further below the median than the lowest hundredth of labelled texts a text in these languages may lie.
+SPREAD = 4
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -58,6 +60,24 @@ def trigram_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, counts / counts.sum(0)
 
 
+def least_likelihood(labelled: DataFrame, languages: list[str], model: np.ndarray) -> float:
+    """Mean log-likelihood of a trigram below which a text counts as written in none of the languages.
+
+    It lies far below what the labelled texts reach in their own language, and never above that of random trigrams.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(np.log(model))
+
+    @F.arrow_udf("double")
+    def own(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), langs.to_pylist())
+        return pa.array([float(shared.value[_trigrams(text), languages.index(lang)].mean()) for text, lang in pairs], pa.float64())
+
+    with small_batches(labelled.sparkSession):
+        found = labelled.select("text", "lang").dropna().select(own("text", "lang").alias("own"))
+        low, middle = found.agg(F.percentile_approx("own", [0.01, 0.5])).first()[0]
+    return min(-float(np.log(BUCKETS)), middle - SPREAD * (middle - low))
+
+
 def proportions(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
     """Share of each language in a text, from the counts of its buckets and their probabilities; 0 for those not in the mixture."""
     total = counts.sum()
@@ -82,7 +102,9 @@ def proportions(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
-    """``docs`` with ``lang_pred``, its share ``score``, and ``languages``, the share of every language in the text.
+    """``docs`` with the main language ``lang_pred`` and its share ``score``, the share of each in ``languages``, and ``likelihood``.
+
+    ``likelihood`` is the mean logarithm of the probability that this mixture gives the trigrams of the text.
 
     ``und`` with score 0 stands for a null text or one without a letter, and for all
     texts if the model has no language.  A tie goes to the first name in alphabetical
@@ -90,13 +112,13 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray)
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double, shares map<string, double>")
+    @F.arrow_udf("lang string, score double, shares map<string, double>, likelihood double")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores, shares = [], [], []
+        names, scores, shares, likelihoods = [], [], [], []
         for text in texts:
             text = text.as_py()
             if not languages or text is None or not LETTER.search(text):
-                names.append(UNKNOWN), scores.append(0.0), shares.append({})
+                names.append(UNKNOWN), scores.append(0.0), shares.append({}), likelihoods.append(None)
                 continue
             buckets = np.bincount(_trigrams(text), minlength=BUCKETS)
             used = np.flatnonzero(buckets)
@@ -104,12 +126,16 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray)
             best = int(np.argmax(found))
             names.append(languages[best]), scores.append(min(1.0, float(found[best])))
             shares.append({languages[i]: float(found[i]) for i in np.flatnonzero(found)})
-        kinds = (pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64()))
-        columns = [pa.array([list(x.items()) for x in v] if k == 2 else v, kinds[k]) for k, v in enumerate((names, scores, shares))]
-        return pa.StructArray.from_arrays(columns, ["lang", "score", "shares"])
+            likelihoods.append(float(buckets[used] @ np.log(shared.value[used] @ found) / buckets.sum()))
+        kinds = (pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64()), pa.float64())
+        columns = [pa.array([list(x.items()) for x in v] if k == 2 else v, kinds[k]) for k, v in enumerate((names, scores, shares, likelihoods))]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "shares", "likelihood"])
 
     found = docs.withColumn("_found", predict("text"))
-    return put(found, lang_pred=F.col("_found.lang"), score=F.col("_found.score"), languages=F.col("_found.shares")).drop("_found")
+    return put(
+        found, lang_pred=F.col("_found.lang"), score=F.col("_found.score"), languages=F.col("_found.shares"),
+        likelihood=F.col("_found.likelihood"),
+    ).drop("_found")
 
 
 def held_out() -> Column:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeferry.llm import (
     decontamination, jaccard_join, language_id, licenses, line_dedup, packing, quality_rules, sharding, substring_dedup,
     token_counts,
@@ -121,6 +122,15 @@ def test_small_second_language():
     assert 0.9 < found[0] < 0.96
 
 
+def test_pipeline_keeps_texts_in_several_languages(spark):
+    schema = "doc_id long, text string, lang string"
+    labelled = [(i, text * 400, lang) for i, (lang, text) in enumerate(SENTENCES.items())]
+    asked = [(10, "".join(text * 3 for text in SENTENCES.values()), None), (11, "zxqv kjwq pfft xqzj wvkq jjxq " * 9, None), (12, "12 !", None), (13, None, None)]
+    kept = lambda rows: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, schema), "").collect()}
+    assert kept(labelled + asked) == {0, 1, 2, 3, 10}
+    assert kept(asked) == {10, 11}
+
+
 def test_packing_is_a_round_trip(docs, texts, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
