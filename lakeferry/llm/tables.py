@@ -13,18 +13,20 @@ from lakeferry.plans.lake import table
 
 __all__ = ["put", "small_batches", "stored", "table"]
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_LIMITS = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Pass rows to Python in small batches for the jobs run inside: whole texts make default batches very large."""
-    before = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, rows)
+def small_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> Iterator[None]:
+    """Pass rows to Python in small batches for the jobs run inside: whole texts and long lists make default batches very large."""
+    before = [spark.conf.get(name) for name in BATCH_LIMITS]
+    for name, limit in zip(BATCH_LIMITS, (rows, size)):
+        spark.conf.set(name, limit)
     try:
         yield
     finally:
-        spark.conf.set(BATCH_ROWS, before)
+        for name, value in zip(BATCH_LIMITS, before):
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
