@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ _WORD = ~_BREAK & (_BYTES != 0x20) & (_BYTES != 0x09)
 #: Counters of one summary; a partition gets half the mass that fills them.
 COUNTERS = 1 << 20
 #: Phrases whose texts a task holds before it passes their counts on.
-HELD = 1 << 19
+HELD = 1 << 18
 
 
 class Phrases:
@@ -58,6 +59,11 @@ class Phrases:
         found = words.runs(self.hashes, size, size) if size > 1 else self.hashes
         return at, words.mix(found[at] ^ self.languages[at], size)
 
+    def text(self, word: int, size: int) -> str:
+        """The phrase of ``size`` words from ``word`` on, with single spaces."""
+        found = self.words
+        return b" ".join(found.data[found.starts[w] : found.ends[w]].tobytes() for w in range(word, word + size)).decode()
+
     def likely(self, size: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrases whose parts of at most two words may all be frequent."""
         at, found = self.of_size(size)
@@ -147,37 +153,53 @@ def _exact(texts: DataFrame, known: Broadcast) -> DataFrame:
     """Occurrences of every phrase that may be frequent, and of all words under the empty phrase."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        held = Counts()
         for batch in batches:
             names = batch.column("lang").to_pylist()
             for row, phrases in _phrases(batch):
                 found = phrases.words
                 text_of = found.text_of
                 for i in np.flatnonzero(np.diff(found.first)).tolist():
-                    entry = held.setdefault(hash_of(names[row + i]), [names[row + i], "", 0, 0])
-                    entry[3] += int(found.first[i + 1] - found.first[i])
+                    held.add(hash_of(names[row + i]), int(found.first[i + 1] - found.first[i]), lambda: (names[row + i], "", 0))
                 for size in range(1, LONGEST + 1):
                     at, keys = phrases.likely(size, known.value)
                     may_be = repeat_filter.suspects(known.value, keys)
                     keys, first, counts = np.unique(keys[may_be], return_index=True, return_counts=True)
                     for key, word, n in zip(keys.tolist(), at[may_be][first].tolist(), counts.tolist()):
-                        if key in held:
-                            held[key][3] += n
-                            continue
-                        parts = [found.data[found.starts[w] : found.ends[w]].tobytes() for w in range(word, word + size)]
-                        held[key] = [names[row + text_of[word]], b" ".join(parts).decode(), size, n]
-                if len(held) > HELD:
-                    yield _counted(held)
-                    held = {}
-        yield _counted(held)
+                        held.add(key, n, lambda: (names[row + text_of[word]], phrases.text(word, size), size))
+                if len(held.places) > HELD:
+                    yield held.rows()
+                    held = Counts()
+        yield held.rows()
 
     return texts.mapInArrow(count, "lang string, phrase string, size int, n long")
 
 
-def _counted(held: dict[int, list]) -> pa.RecordBatch:
-    columns = list(zip(*held.values())) or [(), (), (), ()]
-    types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "phrase", "size", "n"])
+class Counts:
+    """Counts of phrases by their hash, with the text of each kept once."""
+
+    def __init__(self) -> None:
+        self.places: dict[int, int] = {}
+        self.languages: list[str] = []
+        self.phrases: list[str] = []
+        self.sizes, self.counts = array("i"), array("q")
+
+    def add(self, key: int, n: int, phrase: Callable[[], tuple[str, str, int]]) -> None:
+        place = self.places.get(key)
+        if place is None:
+            self.places[key] = len(self.counts)
+            language, text, size = phrase()
+            self.languages.append(language)
+            self.phrases.append(text)
+            self.sizes.append(size)
+            self.counts.append(n)
+        else:
+            self.counts[place] += n
+
+    def rows(self) -> pa.RecordBatch:
+        columns = [pa.array(self.languages, pa.string()), pa.array(self.phrases, pa.string())]
+        columns += [pa.array(np.array(self.sizes, np.int32)), pa.array(np.array(self.counts, np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, filter_bits: int = repeat_filter.DEFAULT_BITS) -> DataFrame:
