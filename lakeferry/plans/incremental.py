@@ -1,8 +1,8 @@
 """Incremental extraction: land only rows beyond the last committed cursor.
 
 Layout: batches land under ``<root>/<schema>/<table>/_batch=<n>/``; the cursor
-state is a table of small JSON files under ``<root>/_state/<schema>/<table>/``,
-outside the table's folder, with one file and row per non-empty batch.
+state lies outside the table's folder, with one row per non-empty batch (see
+``operators.batches``).
 
 A run reads the committed high mark ``lo``, fixes the new high mark ``hi`` at
 the source, lands ``lo < cursor <= hi`` (the filter is pushed into the source)
@@ -13,41 +13,37 @@ nothing is lost or landed twice; readers only see committed batches.
 A row updated while its batch is being landed gets a cursor beyond ``hi`` and
 comes with the next run; the state holds the number of rows really written.
 
+Transactions may commit late: a row can appear at or below ``lo`` after that
+mark was committed.  Every run therefore reads the rows at ``lo`` again, and those
+an ``overlap`` below it, and lands the ones that have not landed yet.
+
+The source's columns may change between runs.  Before anything is written, they
+are combined with those that landed; a change that would lose values stops the run.
+
 A schedule of runs (``runs``: the instants of consecutive runs) can be caught
 up in one call: every row goes to the first run whose instant lies after its
 cursor, as it would have if each run had happened on time.
-Rows with a NULL cursor are never landed; rows whose cursor is lowered below
-a committed mark are missed, which the full ``refresh`` remedies.
+Rows with a NULL cursor are never landed; rows that appear further below a
+committed mark than the overlap are missed, which the full ``refresh`` remedies.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.config import ConfigError, Source, Target, check_name
-from lakeferry.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
-from lakeferry.sources.reading import read_query, read_table, source_bounds
-
-BATCH = "_batch"
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("source_schema", T.StringType()),
-        T.StructField("source_table", T.StringType()),
-        T.StructField("batch", T.IntegerType()),
-        T.StructField("cursor_columns", T.ArrayType(T.StringType())),
-        T.StructField("cursor_values", T.ArrayType(T.StringType())),
-        T.StructField("row_count", T.LongType()),
-    ]
+from lakeferry import storage
+from lakeferry.config import ConfigError, Source, Target
+from lakeferry.functions.lineage import EXTRACTION_TS, LINEAGE_COLUMNS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
+from lakeferry.operators.batches import (
+    BATCH, STATE_SCHEMA, combined_columns, commit_batches, committed, fitted, read_batches, read_committed_batches, read_state,
 )
-
+from lakeferry.sources.reading import read_query, read_table, source_bounds
 
 @dataclass
 class BatchResult:
@@ -59,64 +55,6 @@ class BatchResult:
     landed_at: dt.datetime
 
 
-def state_path(target: Target, folder: str, table: str) -> str:
-    check_name(folder, "schema name")
-    check_name(table, "table name")
-    return f"{target.root.rstrip('/')}/_state/{folder}/{table}"
-
-
-def read_state(spark: SparkSession, target: Target, folder: str, table: str) -> DataFrame:
-    """Committed state rows; empty when nothing was committed yet."""
-    from lakeferry import storage
-
-    path = state_path(target, folder, table)
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).json(path)
-
-
-def read_batches(spark: SparkSession, target: Target, folder: str, table: str) -> DataFrame:
-    """Landed batches of a table, committed ones only (partition-pruned)."""
-    last = read_state(spark, target, folder, table).agg(F.max("batch")).first()[0]
-    path = target.path(folder, table)
-    if last is None:
-        return None
-    return spark.read.parquet(path).where(F.col(BATCH) <= F.lit(last))
-
-
-def read_committed_batches(
-    spark: SparkSession, target: Target, folders: Sequence[str], table: str
-) -> DataFrame | None:
-    """Committed batches of one table for many schema folders, in one read.
-
-    State rows and landed files are matched by the folder in their paths;
-    each folder's rows are kept up to its last committed batch.  Partition
-    folders of several tables cannot be inferred together, so the batch
-    number is also taken from each file's path.
-    """
-    from lakeferry import storage
-
-    states = [state_path(target, f, table) for f in folders]
-    states = [p for p in states if storage.exists(spark, p)]
-    if not states:
-        return None
-    path = F.col("_metadata.file_path")
-    last = (
-        spark.read.schema(STATE_SCHEMA).json(states)
-        .select(F.regexp_extract(path, r"/_state/([^/]+)/[^/]+/[^/]+$", 1).alias("__folder"), "batch")
-        .groupBy("__folder")
-        .agg(F.max("batch").alias("__last"))
-    )
-    paths = [target.path(f, table) for f in folders if storage.exists(spark, target.path(f, table))]
-    files = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
-    rows = files.withColumn(BATCH, F.regexp_extract(path, r"/_batch=(\d+)/", 1).cast("int")).withColumn(
-        "__folder", F.regexp_extract(path, r"/([^/]+)/[^/]+/_batch=\d+/", 1)
-    )
-    # One row per folder in ``folders``: the broadcast side is bounded by the caller's list.
-    kept = rows.join(F.broadcast(last), "__folder")
-    return kept.where(F.col(BATCH) <= F.col("__last")).drop("__last", "__folder")
-
-
 def cursor_text(col: Column, data_type: T.DataType) -> Column:
     """Cursor value as text; timestamps keep all six fraction digits, and instants their zone offset.
 
@@ -139,13 +77,6 @@ def typed_literal(value, data_type: T.DataType) -> Column:
     return F.lit(value).cast(data_type)
 
 
-def _last_mark(state: DataFrame) -> tuple[int, str | None]:
-    row = state.orderBy(F.col("batch").desc()).select("batch", "cursor_values").first()
-    if row is None:
-        return 0, None
-    return int(row["batch"]), row["cursor_values"][0]
-
-
 def delta_rows(
     spark: SparkSession,
     source: Source,
@@ -201,6 +132,34 @@ def source_high_mark(
     return [{"__run": 0, "n": int(row["n"]), "hi": row["hi"], "hi_text": row["hi_text"]}]
 
 
+def not_landed(rows: DataFrame, landed: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """``rows`` without those that ``landed`` holds too, copies counted: by ``key``, or by all columns that both have."""
+    theirs = {name.lower() for name in landed.columns} - {BATCH, *LINEAGE_COLUMNS}
+    names = list(key) or [name for name in rows.columns if name.lower() in theirs]
+
+    def numbered(df: DataFrame, *ids: str) -> DataFrame:
+        values = [df[name] for name in names] + [df[name].isNull() for name in names]
+        df = df.withColumns({ids[0]: F.xxhash64(*values), ids[1]: F.xxhash64(F.lit(1), *values)})
+        return df.withColumn(ids[2], F.row_number().over(Window.partitionBy(*ids[:2]).orderBy(*ids[:2])))
+
+    ours, known = ("__a", "__b", "__copy"), ("__c", "__d", "__known")
+    same = [F.col(a) == F.col(b) for a, b in zip(ours, known)]
+    return numbered(rows, *ours).join(numbered(landed, *known).select(*known), same, "left_anti").drop(*ours)
+
+
+def late_rows(
+    spark: SparkSession, source: Source, table: str, target: Target, folder: str, cursor: str, mark: str,
+    overlap: object = None, key: Sequence[str] = (), columns: T.StructType | None = None,
+) -> DataFrame:
+    """Rows at the committed ``mark``, or up to ``overlap`` below it, that have not landed yet."""
+    df = read_table(spark, source, table)
+    df = fitted(df, columns) if columns else df
+    high = F.lit(mark).cast(df.schema[cursor].dataType)
+    low = high - F.lit(overlap) if overlap else high
+    within = F.col(cursor).between(low, high)
+    return not_landed(df.where(within), read_batches(spark, target, folder, table).where(within), [*key, cursor] if key else ())
+
+
 def extract_incremental(
     spark: SparkSession,
     source: Source,
@@ -212,6 +171,8 @@ def extract_incremental(
     at: dt.datetime | None = None,
     folder: str | None = None,
     batches_per_pass: int = 100,
+    overlap: object = None,
+    key: Sequence[str] = (),
 ) -> list[BatchResult]:
     """Land the rows beyond the committed cursor as new batches.
 
@@ -221,22 +182,30 @@ def extract_incremental(
     first run after their cursor, each batch stamped with its run's instant
     (taken as UTC), and rows at or after the last run wait for a later run.
     Batch numbers count non-empty runs only.  One pass over the source writes up to
-    ``batches_per_pass`` batches, which are then committed one by one; a stop
-    repeats that pass at most.
-    """
-    from lakeferry import storage
+    ``batches_per_pass`` batches, which are committed together; a stop repeats
+    that pass at most.
 
+    Rows that were committed late are landed too if their cursor equals the mark or
+    lies at most ``overlap`` (a ``timedelta``, or a number for a numeric cursor)
+    below it.  They are told from landed ones by ``key`` and cursor, without a key
+    by all columns.  They join the first batch of the call.
+    """
     folder = folder or source.name
     live = target.path(folder, table)
     if storage.holds_snapshot(spark, live):
         raise ConfigError(f"{live} holds a snapshot; incremental batches need a folder of their own")
-    last_batch, mark = 0, None
-    if storage.exists(spark, state_path(target, folder, table)):
-        last_batch, mark = _last_mark(read_state(spark, target, folder, table))
+    state = committed(spark, target, folder, table)
+    last_batch, mark = state.last, state.mark
 
     delta, field = delta_rows(spark, source, table, cursor, mark, runs)
+    # Checked before any row is read: a change that would lose values raises here.
+    own = combined_columns(state.columns, T.StructType([f for f in delta.schema if f.name != "__run"]))
+    delta = fitted(delta, T.StructType([*own.fields, T.StructField("__run", T.IntegerType())]))
     cur = F.col(cursor)
     runs = sorted(runs) if runs else None
+    late = None
+    if mark is not None:
+        late = late_rows(spark, source, table, target, folder, cursor, mark, overlap, key, own).withColumn("__run", F.lit(0))
 
     # Fix the high mark of each run at the source (one small row per run).
     if runs:
@@ -248,6 +217,9 @@ def extract_incremental(
         )
     else:
         stats = source_high_mark(spark, source, table, cursor, mark, field.dataType)
+    if not stats and late is not None:
+        due = len([r for r in runs[:-1] if r.isoformat(sep=" ") <= mark]) if runs else 0
+        stats = [{"__run": due, "hi": None, "hi_text": mark}]
     run_at = runs or [at or dt.datetime.now(dt.timezone.utc)]
     results: list[BatchResult] = []
     for i in range(0, len(stats), batches_per_pass):
@@ -258,33 +230,34 @@ def extract_incremental(
         rows = delta.where(cur <= F.lit(part[-1]["hi_text"]).cast(field.dataType))
         if mark is not None:
             rows = rows.where(cur > F.lit(mark).cast(field.dataType))
+        if i == 0 and late is not None:
+            rows = rows.unionByName(late.withColumn("__run", F.lit(part[0]["__run"])), allowMissingColumns=True)
         of_run = lambda values: F.create_map(*[x for r, v in values.items() for x in (F.lit(r), F.lit(v))])[F.col("__run")]
         lineage = {EXTRACTION_TS: of_run(instants).cast("timestamp"), SOURCE_SCHEMA: F.lit(source.name), SOURCE_TABLE: F.lit(table)}
         stamped = replace_or_append(rows, lineage).withColumn(BATCH, of_run(numbers).cast("int")).drop("__run")
+        columns = combined_columns(state.columns, T.StructType([f for f in stamped.schema if f.name != BATCH]))
         written = Observation("batches")
         stamped = stamped.observe(written, *[F.count_if(F.col(BATCH) == n).alias(f"b{n}") for n in numbers.values()])
         writer = stamped.write.mode("append")
-        if any(storage.exists(spark, f"{live}/{BATCH}={n}") for n in numbers.values()):
+        folders = {n: f"{BATCH}={n}" for n in numbers.values()}
+        if set(folders.values()) & set(storage.list_dirs(spark, live)):
             # An uncommitted run left files: replace them, and only the folders written now.
             writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(BATCH).parquet(live)
+        done = []
         for s in part:
             n = numbers[s["__run"]]
             count = int(written.get[f"b{n}"])
-            if count:  # none when every row was updated again in the meantime
+            storage.remember(f"{live}/{folders[n]}")
+            if count:  # none when no row came late, or every row was updated again in the meantime
                 last_batch, mark = n, s["hi_text"]
-                _commit(spark, state_path(target, folder, table), (source.name, table, n, [cursor], [mark], count))
+                done.append((source.name, table, n, [cursor], [mark], count))
                 results.append(BatchResult(source.name, table, n, s["hi"], count, instants[s["__run"]]))
+        if done:
+            commit_batches(spark, target, folder, table, done, columns)
     return results
 
 
-def _commit(spark: SparkSession, path: str, row: tuple) -> None:
-    """Add one batch's row to the state, after the batch's files."""
-    from lakeferry import storage
-
-    storage.write_text(spark, f"{path}/batch-{row[2]:08d}.json", json.dumps(dict(zip(STATE_SCHEMA.names, row))) + "\n")
-
-
 def weekly_runs(start: dt.datetime, high, period: dt.timedelta) -> list[dt.datetime]:
     """Ends of consecutive windows from ``start`` up to the first window that
     starts after ``high`` (which therefore finds nothing new)."""

@@ -56,6 +56,23 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+_written: set[str] = set()
+
+
+def remember(path: str) -> None:
+    """Note a folder that this process has written, so that ``delete_own`` may remove it."""
+    _written.add(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder only if this process has written it; False when it was not."""
+    if path not in _written:
+        return False
+    _written.discard(path)
+    delete(spark, path)
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see whole or not at all: it gets its name when it is complete."""
     folder, name = path.rsplit("/", 1)
