@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,18 @@ def fitted(df: DataFrame, columns: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{own[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in columns if f.name.lower() in own])
 
 
+def cursor_text(col: Column, data_type: T.DataType) -> Column:
+    """Cursor value as text; timestamps keep all six fraction digits, and instants their zone offset.
+
+    With its offset, an instant means the same in a later session of another time zone.
+    """
+    if isinstance(data_type, T.TimestampType):
+        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return col.cast("string")
+
+
 # --- state -------------------------------------------------------------------------
 
 
@@ -260,6 +272,30 @@ def erase_rows(spark: SparkSession, target: Target, folder: str, table: str, key
     return rewrite_batches(spark, target, folder, table, hit, lambda df: df.join(keys, names, "left_anti").select(*df.columns)) if hit else []
 
 
+def adopt_batches(spark: SparkSession, rows: DataFrame, target: Target, folder: str, table: str, cursor: str) -> int:
+    """Store rows that carry a ``_batch`` as committed batches of a table that has none yet; returns the last batch.
+
+    For tables that were landed by other means.  The mark of a batch is the greatest
+    cursor up to it, so the next incremental load goes on from there.
+    """
+    if committed(spark, target, folder, table).last:
+        raise ConfigError(f"{folder}/{table} has committed batches already")
+    path = target.path(folder, table)
+    mark_text = cursor_text(F.max(cursor), rows.schema[cursor].dataType)
+    counts = rows.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n"), F.max(cursor).alias("hi"), mark_text.alias("mark"))
+    counts = counts.orderBy(BATCH).collect()
+    rows.write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    done, high, mark = [], None, None
+    for row in counts:
+        if row["hi"] is not None and (high is None or row["hi"] > high):
+            high, mark = row["hi"], row["mark"]
+        done.append((folder, table, row[BATCH], [cursor], [mark], row["n"]))
+        storage.remember(f"{path}/{BATCH}={row[BATCH]}")
+    if done:
+        commit_batches(spark, target, folder, table, done, T.StructType([f for f in rows.schema if f.name != BATCH]))
+    return counts[-1][BATCH] if counts else 0
+
+
 def read_committed_batches(spark: SparkSession, target: Target, folders: Sequence[str], table: str) -> DataFrame | None:
     """Committed batches of one table for many schema folders, in one read.
 

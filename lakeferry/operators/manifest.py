@@ -46,6 +46,8 @@ class TableResult:
     started_at: dt.datetime | None = None
     ended_at: dt.datetime | None = None
     bytes_written: int | None = None
+    split_column: str | None = None
+    ranges: int | None = None
 
     def row(self) -> tuple:
         return (

@@ -196,3 +196,10 @@ def missing_batch_days(df: DataFrame) -> DataFrame:
     spans = days.groupBy(SOURCE_SCHEMA).agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
     calendar = spans.select(SOURCE_SCHEMA, F.explode(F.sequence("__first", "__last")).alias("day"))
     return calendar.join(days, [SOURCE_SCHEMA, "day"], "left_anti").select(SOURCE_SCHEMA, F.col("day").alias("missing_day"))
+
+
+def erased_accounts(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Keys whose newest version is deleted; where versions tie for newest, one deleted version is enough."""
+    deleted = F.col("deleted_at").isNotNull()
+    newest = df.groupBy(*key).agg(F.max(F.struct(version_order(), deleted.alias("deleted"))).alias("__v"))
+    return newest.where("__v.deleted").select(*key)

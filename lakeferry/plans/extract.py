@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,7 @@ from lakeferry.functions.lineage import stamp
 from lakeferry.operators.manifest import FAILED, OK, TableResult, describe_error
 from lakeferry.operators.sinks import land
 from lakeferry.sources.connectors import Connector
-from lakeferry.sources.reading import discovered_names, read_table
+from lakeferry.sources.reading import ConnectionLimit, discovered_names, read_table, split_ranges
 
 
 def _now() -> dt.datetime:
@@ -50,6 +51,7 @@ def extract_table(
     split_by: str | None = None,
     num_splits: int = 1,
     folder: str | None = None,
+    connections: ConnectionLimit | None = None,
 ) -> TableResult:
     """Snapshot one table into ``<root>/<schema name>/<table>/``.
 
@@ -65,19 +67,22 @@ def extract_table(
     check_name(table, "table name")
     if split_by is None and table in source.splits:
         split_by, num_splits = source.splits[table]
-    df = read_table(spark, source, table, split_by=split_by, num_splits=num_splits)
+    ranges, bounds = split_ranges(spark, source, table, split_by, num_splits) if split_by else (1, None)
+    df = read_table(spark, source, table, split_by=split_by, num_splits=ranges, bounds=bounds)
     stamped = stamp(df, source.name, table, at)
-    if refresh:
-        from lakeferry.plans.refresh import refresh_landed
+    with connections.hold(ranges) if connections else nullcontext():
+        if refresh:
+            from lakeferry.plans.refresh import refresh_landed
 
-        path, rows = refresh_landed(spark, stamped, tgt, folder or source.name, table)
-    else:
-        path, rows = land(stamped, tgt, folder or source.name, table)
+            path, rows = refresh_landed(spark, stamped, tgt, folder or source.name, table)
+        else:
+            path, rows = land(stamped, tgt, folder or source.name, table)
     from lakeferry import storage
 
     return TableResult(
         source.name, source.host, table, path, fmt, rows, at, OK,
         schema=stamped.schema, started_at=started, ended_at=_now(), bytes_written=storage.size_bytes(spark, path),
+        split_column=split_by, ranges=ranges,
     )
 
 
@@ -100,6 +105,7 @@ def extract_schema(
     refresh: bool = False,
     folder: str | None = None,
     on_landed: Callable[[TableResult], None] | None = None,
+    connections: ConnectionLimit | None = None,
 ) -> list[TableResult]:
     """Copy the listed tables of a schema, or every base table when none are listed.
 
@@ -119,7 +125,7 @@ def extract_schema(
         started = _now()
         try:
             result = extract_table(
-                spark, source, table, target, at, refresh=refresh, folder=folder
+                spark, source, table, target, at, refresh=refresh, folder=folder, connections=connections
             )
             if on_landed is not None:
                 on_landed(result)
@@ -141,6 +147,7 @@ def extract_all(
     on_landed: Callable[[TableResult], None] | None = None,
     declared_names: Sequence[str] | None = None,
     unique_names: bool = True,
+    max_connections: int | None = None,
 ) -> list[TableResult]:
     """Extract every schema, at most ``max_parallel`` at once.
 
@@ -148,7 +155,9 @@ def extract_all(
     whose format is unsupported or which has no credentials fails before any
     table with one row whose ``source_table`` is NULL.  With
     ``unique_names=False`` repeated names run, one after another, since they
-    land in the same folders.  Results keep the order of ``sources``.
+    land in the same folders.  ``max_connections`` bounds the connections that all
+    tables together hold while they are copied; one read in 8 ranges takes 8.
+    Results keep the order of ``sources``.
     """
     if not sources:
         raise ConfigError("a fleet needs at least one schema")
@@ -157,11 +166,13 @@ def extract_all(
     for i, s in enumerate(sources):
         groups.setdefault(s.name, []).append(i)
 
+    connections = ConnectionLimit(max_connections) if max_connections else None
+
     def run_one(source: Source) -> list[TableResult]:
         if source.name in problems:
             fmt = (source.format or "").lower() or None
             return [_failed(source, None, fmt, problems[source.name])]
-        return extract_schema(spark, source, target, at, refresh=refresh, on_landed=on_landed)
+        return extract_schema(spark, source, target, at, refresh=refresh, on_landed=on_landed, connections=connections)
 
     def run_group(indexes: list[int]) -> list[tuple[int, list[TableResult]]]:
         return [(i, run_one(sources[i])) for i in indexes]

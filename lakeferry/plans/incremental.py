@@ -41,7 +41,8 @@ from lakeferry import storage
 from lakeferry.config import ConfigError, Source, Target
 from lakeferry.functions.lineage import EXTRACTION_TS, LINEAGE_COLUMNS, SOURCE_SCHEMA, SOURCE_TABLE, replace_or_append
 from lakeferry.operators.batches import (
-    BATCH, STATE_SCHEMA, combined_columns, commit_batches, committed, fitted, read_batches, read_committed_batches, read_state,
+    BATCH, STATE_SCHEMA, combined_columns, commit_batches, committed, cursor_text, fitted, read_batches, read_committed_batches,
+    read_state,
 )
 from lakeferry.sources.reading import read_query, read_table, source_bounds
 
@@ -55,18 +56,6 @@ class BatchResult:
     landed_at: dt.datetime
 
 
-def cursor_text(col: Column, data_type: T.DataType) -> Column:
-    """Cursor value as text; timestamps keep all six fraction digits, and instants their zone offset.
-
-    With its offset, an instant means the same in a later session of another time zone.
-    """
-    if isinstance(data_type, T.TimestampType):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
-    if isinstance(data_type, T.TimestampNTZType):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return col.cast("string")
-
-
 def typed_literal(value, data_type: T.DataType) -> Column:
     """A literal of the cursor's type; wall-clock values go through text so
     they do not depend on the Python or session time zone."""

@@ -10,8 +10,11 @@ tasks but never the rows.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +73,58 @@ def source_bounds(spark: SparkSession, source: Source, table: str, column: str)
     return (row[0], row[1]) if row else (None, None)
 
 
+class ConnectionLimit:
+    """At most ``most`` connections to the sources at once, over all jobs that share the limit."""
+
+    def __init__(self, most: int) -> None:
+        self.most, self._free, self._change = most, most, threading.Condition()
+
+    @contextmanager
+    def hold(self, connections: int) -> Iterator[None]:
+        """Wait until that many connections are free; a table that needs more than there are takes all."""
+        connections = min(connections, self.most)
+        with self._change:
+            self._change.wait_for(lambda: self._free >= connections)
+            self._free -= connections
+        try:
+            yield
+        finally:
+            with self._change:
+                self._free += connections
+                self._change.notify_all()
+
+
+def split_ranges(spark: SparkSession, source: Source, table: str, column: str, most: int) -> tuple[int, tuple]:
+    """How many ranges a table is read in, and its bounds: never more ranges than a whole-number key has values."""
+    lower, upper = source_bounds(spark, source, table, column)
+    if lower is None:
+        return 1, (None, None)
+    span = int(upper) - int(lower) + 1 if isinstance(lower, int | decimal.Decimal) else most
+    return max(1, min(most, span)), (lower, upper)
+
+
+#: Types of a primary key that can be cut into ranges of equal width.
+WHOLE_NUMBERS = ("tinyint", "smallint", "mediumint", "int", "bigint")
+
+
+def split_columns(captures: DataFrame) -> dict[tuple[str, str], str]:
+    """The column by which each table can be read in ranges: a primary key of one whole number.
+
+    ``captures`` holds column definitions (``information_schema.columns`` with
+    ``captured_at``); the latest capture of each table counts, and repeated rows once.
+    """
+    latest = captures.groupBy("table_schema", "table_name").agg(F.max("captured_at").alias("captured_at"))
+    keys = (
+        captures.where(F.col("column_key") == "PRI")
+        .join(latest, ["table_schema", "table_name", "captured_at"])
+        .groupBy("table_schema", "table_name")
+        .agg(F.collect_set(F.struct("column_name", F.lower("data_type").alias("kind"))).alias("key"))
+        .where((F.size("key") == 1) & F.col("key")[0]["kind"].isin(*WHOLE_NUMBERS))
+    )
+    rows = keys.select("table_schema", "table_name", F.col("key")[0]["column_name"]).collect()
+    return {(r[0], r[1]): r[2] for r in rows}
+
+
 def discover_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Base tables of the source database in code-point order; views excluded."""
     listed = source.connector.list_tables(spark, source.database)
