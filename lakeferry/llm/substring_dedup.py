@@ -19,10 +19,11 @@ The word positions kept with each path then give the spans to cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ from lakeferry.llm import repeat_filter, words
 from lakeferry.llm.tables import put, stored, table
 
 ANCHOR = 6
-PATHS = "doc_id long, body long, anchor long, path long, start int, windows array<bigint>"
+PATHS = "doc_id long, body long, anchor long, path long, start int, length int, holder long"
+OPENED = "doc_id long, body long, anchor long, path long, start int, windows array<bigint>"
 
 
 def _paths(text: words.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,41 +82,54 @@ def repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int = repeat_fi
 
     seen_twice = repeat_filter.build(texts.select("text").mapInArrow(anchors, repeat_filter.SCHEMA), filter_bits)
 
-    def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, bodies = (batch.column(c).to_numpy() for c in ("doc_id", "body"))
-            for row, data, offsets in words.slices(batch.column("text")):
-                text = words.split(data, offsets)
-                first, last, found, windows = _paths(text, size)
-                keep = repeat_filter.suspects(seen_twice.value, found)
-                first, last, found = first[keep], last[keep], found[keep]
-                counts = last - first + 1
-                ends = np.cumsum(counts)
-                inside = np.arange(int(counts.sum())) + np.repeat(first - (ends - counts), counts)
-                lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), words.signed(windows[inside]))
-                path = words.mix(windows[first] * np.uint64(3) + windows[last], 2) + counts.astype(np.uint64)
-                own = text.text_of[first]
-                columns = [
-                    pa.array(ids[row + own]), pa.array(bodies[row + own]), words.signed(found), words.signed(path),
-                    pa.array((first - text.first[own]).astype(np.int32)), lists,
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "body", "anchor", "path", "start", "windows"])
-
-    paths = stored(texts.mapInArrow(suspected, PATHS), "text-paths")
-    firsts = stored(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_doc")), "path-firsts")
+    def suspected(opened: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Rows of the paths that may repeat; with a filter of holders, of those alone but with all their windows."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, bodies = (batch.column(c).to_numpy() for c in ("doc_id", "body"))
+                for row, data, offsets in words.slices(batch.column("text")):
+                    text = words.split(data, offsets)
+                    first, last, found, windows = _paths(text, size)
+                    path = words.mix(windows[first] * np.uint64(3) + windows[last], 2) + (last - first + 1).astype(np.uint64)
+                    own = text.text_of[first]
+                    holder = words.mix(path ^ words.mix(ids[row + own].astype(np.uint64), 13))
+                    keep = repeat_filter.suspects(seen_twice.value, found)
+                    if opened is not None:
+                        keep &= repeat_filter.suspects(opened.value, holder)
+                    first, last, found, path, own, holder = (x[keep] for x in (first, last, found, path, own, holder))
+                    counts = last - first + 1
+                    columns = [
+                        pa.array(ids[row + own]), pa.array(bodies[row + own]), words.signed(found), words.signed(path),
+                        pa.array((first - text.first[own]).astype(np.int32)),
+                    ]
+                    names = ["doc_id", "body", "anchor", "path", "start"]
+                    if opened is None:
+                        columns += [pa.array(counts.astype(np.int32)), words.signed(holder)]
+                        yield pa.RecordBatch.from_arrays(columns, [*names, "length", "holder"])
+                        continue
+                    ends = np.cumsum(counts)
+                    inside = np.arange(int(counts.sum())) + np.repeat(first - (ends - counts), counts)
+                    lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), words.signed(windows[inside]))
+                    yield pa.RecordBatch.from_arrays([*columns, lists], [*names, "windows"])
+
+        return run
+
+    paths = stored(texts.mapInArrow(suspected(None), PATHS), "text-paths")
+    firsts = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "holder")).alias("first"))
+    firsts = stored(firsts.select("anchor", "path", F.col("first.doc_id").alias("first_doc"), "first.holder"), "path-firsts")
     whole = (
-        paths.select("doc_id", "body", "anchor", "path", "start", F.size("windows").alias("length"))
-        .join(firsts, ["anchor", "path"])
+        paths.join(firsts.drop("holder"), ["anchor", "path"])
         .where("first_doc < doc_id")
         .select("doc_id", "body", "start", "length")
     )
     branches = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first_doc").alias("least"), F.max("first_doc").alias("most"))
     branches = branches.where("n > 1 and least < most").select("anchor")
     variants = stored(firsts.join(branches, "anchor", "left_semi"), "path-variants")
-    holder = F.xxhash64("path", "doc_id")
-    to_open = repeat_filter.of_column(variants.select(F.xxhash64("path", "first_doc")), filter_bits // 4)
+    # The windows of these paths are read from the texts again: few are needed, and storing all would take more than the texts.
+    to_open = repeat_filter.of_column(variants.select("holder"), filter_bits // 4)
     opened = stored(
-        repeat_filter.keep(paths.withColumn("holder", holder), "holder", to_open)
+        texts.mapInArrow(suspected(to_open), OPENED)
         .join(variants, ["anchor", "path"])
         .where("first_doc = doc_id")
         .select("doc_id", "body", "anchor", "start", F.posexplode("windows").alias("i", "window")),
