@@ -48,8 +48,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``n_lines`` (before) and ``n_dropped``.
 
-    A key of at least ``min_chars`` code points that ``min_docs`` rows or more
-    hold loses all its lines except those of the largest ``doc_id`` holding it.
+    A key of at least ``min_chars`` code points that ``min_docs`` documents or more
+    hold (rows with one ``doc_id`` are one) loses all its lines except those of the largest ``doc_id`` holding it.
     The other lines stay, joined by a line feed.  A null or empty text is one
     empty line; null stays null.  Rows without a ``doc_id`` lose no line and do
     not count as holders.  Rows that share a ``doc_id`` are cleaned alike.
@@ -73,7 +73,7 @@ def drop_repeated_lines(
 
     holders = stored(texts.mapInArrow(suspected, "doc_id long, k1 long, k2 long"), "line-holders")
     repeated = (
-        holders.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+        holders.distinct().groupBy("k1", "k2").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
     )
     drops = (
         holders.join(stored(repeated.drop("n"), "repeated-lines"), ["k1", "k2"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry import storage
 from lakeferry.plans.lake import table
 
-__all__ = ["put", "small_batches", "stored", "table"]
+__all__ = ["put", "small_batches", "stored", "table", "without_repeated_rows"]
 
 BATCH_LIMITS = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -43,3 +43,14 @@ def put(df: DataFrame, **columns) -> DataFrame:
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
 
+
+
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id`` and text; rows without a ``doc_id`` all stay.
+
+    Only ids that occur again are compared, so other texts are not moved.
+    """
+    again = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    again = stored(again, "repeated-ids")
+    once = docs.join(again, "doc_id", "left_anti").select(*docs.columns)
+    return once.unionByName(docs.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))

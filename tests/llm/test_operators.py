@@ -67,6 +67,36 @@ def test_shards_are_even_and_gapless(docs, texts, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_copies_share_a_shard_and_shards_stay_even(spark):
+    draw = random.Random(2)
+    rows = [(i, "".join(draw.choices("abcdef ", k=draw.randint(0, 400)))) for i in range(3000)]
+    groups = {"copied " * 150: 30, "often " * 30: 60, None: 900, "x": 500}
+    rows += [(len(rows) + i, text) for text, n in groups.items() for i in range(n)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
+    sizes = [sum(r["size"] for r in found if r.shard == s) for s in range(10)]
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 10
+    shards = {text: {r.shard for r in found if r.text == text} for text in {r.text for r in found}}
+    assert all(len(s) == 1 for s in shards.values())
+    for shard in range(10):
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
+def test_only_a_group_larger_than_a_shard_is_cut(spark):
+    rows = [(i, "the same text") for i in range(1000)] + [(i, f"own {i}") for i in range(1000, 1600)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=5).collect()
+    counts = [sum(r.shard == s for r in found if r.text == "the same text") for s in range(5)]
+    assert sorted(c for c in counts if c) == [250] * 4
+    sizes = [sum(r["size"] for r in found if r.shard == s) for s in range(5)]
+    assert max(sizes) - min(sizes) < 0.1 * sum(sizes) / 5
+
+
+def test_repeated_rows_are_one_holder_of_a_line(spark):
+    line = "a line that is long enough to count"
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string")
+    assert {r.text for r in line_dedup.drop_repeated_lines(docs, filter_bits=BITS).collect()} == {line}
+
+
 def test_token_counts_of_texts_and_prefixes(docs, texts, empty):
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
@@ -269,3 +299,42 @@ def test_repeated_substrings(docs, texts, empty):
     assert len(rows) == len(texts)
     assert {(r.doc_id, r.n_words, r.n_removed, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in rows} == expected
     assert substring_dedup.remove_repeated_spans(empty, filter_bits=BITS).count() == 0
+
+
+def test_pipeline_stages_keep_clean_documents_once(spark, tmp_path):
+    draw = random.Random(9)
+    vocabulary = {"en": "the of and to in that was for with his".split(), "fr": "le la les des une est dans pour que qui".split()}
+    prose = lambda lang, n: " ".join(draw.choice(vocabulary[lang]) + draw.choice("aeiou") for _ in range(n))
+    item, line = prose("en", 40), prose("fr", 12)
+    rows = [(i, prose("en" if i % 2 else "fr", 90) + "\n" + line, "en" if i % 2 else "fr") for i in range(40)]
+    near = prose("en", 200)
+    rows += [(50, near, "en"), (51, near + " end", "en"), (51, near + " end", "en"), (52, f"{prose('en', 30)} {item}", "en"), rows[3]]
+    rows += [(60, None, None), (61, "", None), (62, "12 34 !!", None)]
+    docs = spark.createDataFrame([(*r, "web", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == before.columns, name
+        assert stage(spark, before.limit(0), str(tmp_path)).count() == 0, name
+    kept = sorted(r.doc_id for r in docs.collect())
+    assert kept == [*range(40), 50]
+    assert sum(line in r.text for r in docs.collect()) == 1
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in pieces if r.piece == 0) == kept
+
+
+def test_packing_over_several_partitions(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(draw.choices(["one", "two", "three", "tree"], k=draw.randint(1, 2600)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    pieces = packing.pack_documents(docs, tokenizer("word_bpe_49k.json")).collect()
+    filled: dict[int, list] = {}
+    for piece in pieces:
+        filled.setdefault(piece.sequence_id, []).append((piece.offset, piece.length))
+    for parts in filled.values():
+        parts.sort()
+        assert [o for o, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
+        assert sum(n for _, n in parts) <= 2048
+    least = -(-sum(p.length for p in pieces) // 2048)
+    assert least <= len(filled) <= least + 2
