@@ -11,15 +11,14 @@ never reach ``least``, for which a capacity of the partition's mass divided by
 partitions grows with the words of the corpus, which bounds their memory.
 
 Survivors go to a filter of fixed size; those that pass it are counted
-exactly in a last pass, as texts.  No count rests on a summary or a hash
-shared by two partitions.
+exactly in a last pass.  Phrases are told apart by a 64-bit hash; among a hundred
+million frequent ones, two share one with a chance of 0.03 %.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,7 +37,7 @@ _WORD = ~_BREAK & (_BYTES != 0x20) & (_BYTES != 0x09)
 #: Counters of one summary; a partition gets half the mass that fills them.
 COUNTERS = 1 << 20
 #: Phrases whose texts a task holds before it passes their counts on.
-HELD = 1 << 18
+HELD = 1 << 20
 
 
 class Phrases:
@@ -149,57 +148,78 @@ def _joined(waiting: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64), counts
 
 
-def _exact(texts: DataFrame, known: Broadcast) -> DataFrame:
-    """Occurrences of every phrase that may be frequent, and of all words under the empty phrase."""
+class Counts:
+    """Counts of phrases by their hash, with the text of each (language, tab, phrase) kept once."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.texts: list[str] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, text: Callable[[int], str]) -> None:
+        """Add counts of distinct, sorted keys; ``text`` gives the text of the key at an index."""
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        self.counts[at[known]] += counts[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            where = np.searchsorted(self.keys, keys[new])
+            self.keys = np.insert(self.keys, where, keys[new])
+            self.counts = np.insert(self.counts, where, counts[new])
+            self.places = np.insert(self.places, where, np.arange(len(self.texts), len(self.texts) + len(new)))
+            self.texts += [text(i) for i in new.tolist()]
+
+    def dealt(self, partitions: int) -> pa.RecordBatch:
+        """One row for each partition that owns any of the keys."""
+        owner = (self.keys % np.uint64(partitions)).astype(np.int32)
+        order = np.argsort(owner, kind="stable")
+        owners, first = np.unique(owner[order], return_index=True)
+        ends = pa.array(np.append(first, len(order)).astype(np.int32))
+        texts = pa.array(self.texts, pa.string()).take(pa.array(self.places[order]))
+        columns = [words.signed(self.keys[order]), pa.array(self.counts[order]), texts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(owners), *[pa.ListArray.from_arrays(ends, c) for c in columns]], ["part", "keys", "counts", "texts"]
+        )
+
+
+def _exact(texts: DataFrame, known: Broadcast, partitions: int, least: int) -> DataFrame:
+    """Occurrences of every phrase found ``least`` times or more, and of all words under the empty phrase."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Counts()
         for batch in batches:
             names = batch.column("lang").to_pylist()
             for row, phrases in _phrases(batch):
-                found = phrases.words
-                text_of = found.text_of
-                for i in np.flatnonzero(np.diff(found.first)).tolist():
-                    held.add(hash_of(names[row + i]), int(found.first[i + 1] - found.first[i]), lambda: (names[row + i], "", 0))
+                text_of = phrases.words.text_of
+                keys, first, counts = np.unique(phrases.languages, return_index=True, return_counts=True)
+                held.add(keys, counts, lambda i: names[row + text_of[first[i]]] + "\t")
                 for size in range(1, LONGEST + 1):
                     at, keys = phrases.likely(size, known.value)
                     may_be = repeat_filter.suspects(known.value, keys)
                     keys, first, counts = np.unique(keys[may_be], return_index=True, return_counts=True)
-                    for key, word, n in zip(keys.tolist(), at[may_be][first].tolist(), counts.tolist()):
-                        held.add(key, n, lambda: (names[row + text_of[word]], phrases.text(word, size), size))
-                if len(held.places) > HELD:
-                    yield held.rows()
+                    at = at[may_be][first]
+                    held.add(keys, counts, lambda i: f"{names[row + text_of[at[i]]]}\t{phrases.text(at[i], size)}")
+                if len(held.texts) > HELD:
+                    yield held.dealt(partitions)
                     held = Counts()
-        yield held.rows()
-
-    return texts.mapInArrow(count, "lang string, phrase string, size int, n long")
+        if held.texts:
+            yield held.dealt(partitions)
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counts()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys, counts, names = (batch.column(c)[i].values for c in ("keys", "counts", "texts"))
+                keys = keys.to_numpy().view(np.uint64)
+                order = np.argsort(keys)
+                total.add(keys[order], counts.to_numpy()[order], lambda k: names[int(order[k])].as_py())
+        found = [(total.texts[p].rpartition("\t"), n) for p, n in zip(total.places.tolist(), total.counts.tolist())]
+        rows = [(lang, phrase, phrase.count(" ") + 1 if phrase else 0, n) for (lang, _, phrase), n in found if n >= least or not phrase]
+        kinds = {"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "n": pa.int64()}
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
-class Counts:
-    """Counts of phrases by their hash, with the text of each kept once."""
-
-    def __init__(self) -> None:
-        self.places: dict[int, int] = {}
-        self.languages: list[str] = []
-        self.phrases: list[str] = []
-        self.sizes, self.counts = array("i"), array("q")
-
-    def add(self, key: int, n: int, phrase: Callable[[], tuple[str, str, int]]) -> None:
-        place = self.places.get(key)
-        if place is None:
-            self.places[key] = len(self.counts)
-            language, text, size = phrase()
-            self.languages.append(language)
-            self.phrases.append(text)
-            self.sizes.append(size)
-            self.counts.append(n)
-        else:
-            self.counts[place] += n
-
-    def rows(self) -> pa.RecordBatch:
-        columns = [pa.array(self.languages, pa.string()), pa.array(self.phrases, pa.string())]
-        columns += [pa.array(np.array(self.sizes, np.int32)), pa.array(np.array(self.counts, np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+    dealt = texts.mapInArrow(count, "part int, keys array<bigint>, counts array<bigint>, texts array<string>")
+    return dealt.repartitionById(partitions, "part").mapInArrow(merge, "lang string, phrase string, size int, n long")
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, filter_bits: int = repeat_filter.DEFAULT_BITS) -> DataFrame:
@@ -226,8 +246,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, filter_bits: int = repeat_fi
             level.destroy()
             level = merged
         known = level
-    counts = _exact(texts, known).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    found = stored(counts.where((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
+    found = stored(_exact(texts, known, partitions, least), "phrase-counts")
     known.destroy()
     return found
 
