@@ -36,7 +36,7 @@ _BREAK = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAK & (_BYTES != 0x20) & (_BYTES != 0x09)
 #: Counters of one summary; a partition gets half the mass that fills them.
 COUNTERS = 1 << 20
-#: Phrases whose texts a task holds before it passes their counts on.
+#: Phrases that a task holds before it passes their counts on.
 HELD = 1 << 20
 
 
@@ -96,9 +96,7 @@ class Summary:
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        both = np.concatenate([self.keys, keys])
-        self.keys, place = np.unique(both, return_inverse=True)
-        self.counts = np.bincount(place, np.concatenate([self.counts, counts])).astype(np.int64)
+        self.keys, self.counts = _summed([(self.keys, self.counts), (keys, counts)])
         while len(self.keys) > self.capacity:
             cut = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
             if self.lost + cut >= self.least:
@@ -117,35 +115,54 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], known: Broadcast | None,
     """Hashes of the phrases of these sizes that may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            found = [p.likely(size, known.value if known else None)[1] for _, p in _phrases(batch) for size in sizes]
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            owner = (keys % np.uint64(partitions)).astype(np.int32)
-            order = np.argsort(owner, kind="stable")
-            owners, first = np.unique(owner[order], return_index=True)
-            ends = pa.array(np.append(first, len(keys)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(v[order].view(np.int64))) for v in (keys, counts)]
-            yield pa.record_batch({"part": pa.array(owners), "keys": lists[0], "counts": lists[1]})
+            for _, phrases in _phrases(batch):
+                held += [np.unique(phrases.likely(size, known.value if known else None)[1], return_counts=True) for size in sizes]
+                rows += sum(len(keys) for keys, _ in held[-len(sizes):])
+            if rows > HELD:
+                held = [_summed(held)]
+                rows = len(held[0][0])
+                if rows > HELD // 2:
+                    yield _dealt(*held[0], partitions)
+                    held, rows = [], 0
+        if held:
+            yield _dealt(*_summed(held), partitions)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, waiting, rows = Summary(COUNTERS, least), [], 0
         for batch in batches:
-            waiting.append([batch.column(c).flatten().to_numpy() for c in ("keys", "counts")])
+            keys, counts = (batch.column(c).flatten().to_numpy() for c in ("keys", "counts"))
+            waiting.append((keys.view(np.uint64), counts))
             rows += len(waiting[-1][0])
             if rows > COUNTERS:
-                summary.add(*_joined(waiting))
+                summary.add(*_summed(waiting))
                 waiting, rows = [], 0
         if waiting:
-            summary.add(*_joined(waiting))
+            summary.add(*_summed(waiting))
         yield pa.record_batch({"hash": words.signed(summary.frequent())})
 
     dealt = texts.mapInArrow(count, "part int, keys array<bigint>, counts array<bigint>").repartitionById(partitions, "part")
     return dealt.mapInArrow(summarize, "hash long")
 
 
-def _joined(waiting: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(parts) for parts in zip(*waiting))
-    return keys.view(np.uint64), counts
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their counts added up."""
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([c for _, c in parts]), len(keys)).astype(np.int64)
+
+
+def _dealt(keys: np.ndarray, counts: np.ndarray, partitions: int, texts: pa.Array | None = None) -> pa.RecordBatch:
+    """One row for each partition that owns any of the keys, with lists of these and what belongs to them."""
+    owner = (keys % np.uint64(partitions)).astype(np.int32)
+    order = np.argsort(owner, kind="stable")
+    owners, first = np.unique(owner[order], return_index=True)
+    ends = pa.array(np.append(first, len(order)).astype(np.int32))
+    columns = {"keys": words.signed(keys[order]), "counts": pa.array(counts[order])}
+    if texts is not None:
+        columns["texts"] = texts.take(pa.array(order))
+    lists = [pa.ListArray.from_arrays(ends, c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(owners), *lists], ["part", *columns])
 
 
 class Counts:
@@ -169,16 +186,7 @@ class Counts:
             self.texts += [text(i) for i in new.tolist()]
 
     def dealt(self, partitions: int) -> pa.RecordBatch:
-        """One row for each partition that owns any of the keys."""
-        owner = (self.keys % np.uint64(partitions)).astype(np.int32)
-        order = np.argsort(owner, kind="stable")
-        owners, first = np.unique(owner[order], return_index=True)
-        ends = pa.array(np.append(first, len(order)).astype(np.int32))
-        texts = pa.array(self.texts, pa.string()).take(pa.array(self.places[order]))
-        columns = [words.signed(self.keys[order]), pa.array(self.counts[order]), texts]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(owners), *[pa.ListArray.from_arrays(ends, c) for c in columns]], ["part", "keys", "counts", "texts"]
-        )
+        return _dealt(self.keys, self.counts, partitions, pa.array(self.texts, pa.string()).take(pa.array(self.places)))
 
 
 def _exact(texts: DataFrame, known: Broadcast, partitions: int, least: int) -> DataFrame:
