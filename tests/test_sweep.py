@@ -11,7 +11,7 @@ import pytest
 from lakeferry import storage
 from lakeferry.config import Source, Target
 from lakeferry.operators import batches
-from lakeferry.plans import extract, fleet_incremental, sweep
+from lakeferry.plans import extract, fleet_incremental, repair, sweep
 from lakeferry.sources.connectors import FrameConnector
 from lakeferry.sources.landed import read_landed
 from lakeferry.sources.reading import ConnectionLimit, split_columns
@@ -99,3 +99,23 @@ def test_connections_stay_within_the_limit():
     [t.start() for t in threads]
     [t.join(20) for t in threads]
     assert open_now == [0] and most[0] <= 5
+
+
+def test_only_failed_tables_are_extracted_again(spark, scratch):
+    hour = lambda n: dt.datetime(2024, 2, 1, n, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "s", "good", hour(1), "failed"), (2, "s", "good", hour(2), " OK "), (3, "s", "bad", hour(2), "ok"), (4, "s", "bad", hour(3), "Timeout"),
+        (5, "s", "gone", hour(3), "failed"), (6, "u", "t", hour(1), "ok"), (7, "u", None, hour(2), "failed"), (8, "off", "t", hour(1), "failed"),
+    ]
+    log = spark.createDataFrame(rows, "run_id long, source_schema string, source_table string, started_at timestamp, status string")
+    due = {tuple(r) for r in repair.due_tables(log).collect()}
+    assert due == {("s", "bad", "timeout"), ("s", "gone", "failed"), ("u", "t", "failed"), ("off", "t", "failed")}
+    tables = {name: spark.range(3) for name in ("good", "bad", "t")}
+    catalog = spark.createDataFrame([("db", name, "BASE TABLE") for name in tables], "table_schema string, table_name string, table_type string")
+    fleet = [Source(name, "db", FrameConnector(lambda db, t: tables.get(t), catalog), password="") for name in ("s", "u")]
+    results, attempts = repair.repair_failed_tables(spark, log, fleet, Target(scratch))
+    assert [(r.source_schema, r.source_table, r.row_count, r.status) for r in results] == [
+        ("s", "bad", 3, "ok"), ("s", "gone", None, "failed"), ("u", "t", 3, "ok"),
+    ]
+    assert sorted(r.run_id for r in attempts.collect()) == [9, 10, 11]
+    assert not storage.exists(spark, f"{scratch}/s/good")
