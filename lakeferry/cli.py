@@ -6,7 +6,9 @@
         --TARGET_PREFIX tenant_07 --TARGET_FORMAT parquet --TABLES_TO_EXTRACT ""
 
 (or ``spark-submit lakeferry/cli.py ...`` with the package on the Python
-path).  ``SECRET_REF`` names a JSON file holding ``username`` and ``password`` (for
+path).  With ``--PROJECT lake --ENVIRONMENT prod`` the job also publishes every landed table in the
+catalog database of its schema; the definitions outlast the job where the session has a lasting catalog
+(``spark.sql.catalogImplementation=hive``).  ``SECRET_REF`` names a JSON file holding ``username`` and ``password`` (for
 example a mounted secret); credentials never appear in arguments, logs or
 the manifest.  The manifest is printed as JSON lines and the exit code is 1
 when any table failed.
@@ -19,7 +21,7 @@ import sys
 from collections.abc import Sequence
 
 from lakeferry.config import ConfigError
-from lakeferry.plans.extract import JOB_ARGUMENTS, run_job_from_arguments
+from lakeferry.plans.extract import CATALOG_ARGUMENTS, JOB_ARGUMENTS, run_job_from_arguments
 from lakeferry.sources.connectors import JdbcConnector, mysql_url
 
 
@@ -33,7 +35,7 @@ def parse_argv(argv: Sequence[str]) -> dict[str, str]:
             raise ConfigError(f"expected --NAME value, got {key!r}")
         args[key[2:]] = argv[i + 1]
         i += 2
-    unknown = sorted(set(args) - set(JOB_ARGUMENTS))
+    unknown = sorted(set(args) - set(JOB_ARGUMENTS + CATALOG_ARGUMENTS))
     if unknown:
         raise ConfigError(f"unknown job arguments: {unknown}")
     return args
@@ -61,6 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(json.dumps({
             "source_schema": r.source_schema, "source_table": r.source_table, "path": r.path,
             "format": r.format, "row_count": r.row_count, "status": r.status, "error": r.error,
+            "published_as": r.published_as,
         }))
     return 1 if any(r.status != "ok" for r in results) else 0
 

@@ -32,7 +32,8 @@ class Source:
     ``tables`` empty means every base table, found by discovery.  ``format``
     overrides the target's landing format for this schema.  ``splits`` maps
     a table to ``(split column, number of ranges)`` so large tables are read
-    in parallel ranges, one read task (and connection) per range.
+    in parallel ranges, one read task (and connection) per range; several split
+    columns divide the rows of frequent values too.
     """
 
     name: str
@@ -43,7 +44,7 @@ class Source:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     format: str | None = None
-    splits: Mapping[str, tuple[str, int]] = field(default_factory=dict, repr=False, hash=False, compare=False)
+    splits: Mapping[str, tuple[str | tuple[str, ...], int]] = field(default_factory=dict, repr=False, hash=False, compare=False)
 
     def table_list(self) -> list[str]:
         return clean_table_list(self.tables)

@@ -21,6 +21,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("extraction_ts", T.TimestampType()),
         T.StructField("status", T.StringType()),
         T.StructField("error", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
     ]
 )
 
@@ -48,11 +49,13 @@ class TableResult:
     bytes_written: int | None = None
     split_column: str | None = None
     ranges: int | None = None
+    published_as: str | None = None
+    attempt: int = 1
 
     def row(self) -> tuple:
         return (
             self.source_schema, self.db_host, self.source_table, self.path, self.format,
-            self.row_count, self.extraction_ts, self.status, self.error,
+            self.row_count, self.extraction_ts, self.status, self.error, self.attempt,
         )
 
 
@@ -62,8 +65,10 @@ def manifest(spark: SparkSession, results: list[TableResult]) -> DataFrame:
 
 
 def summarize(manifest_df: DataFrame) -> DataFrame:
-    """Per schema: tables landed successfully and the rows they wrote."""
-    ok = manifest_df.where(F.col("status") == OK)
+    """Per schema: tables landed successfully and the rows they wrote, each table by its last attempt."""
+    ok = manifest_df.where(F.col("status") == OK).groupBy("source_schema", "source_table").agg(
+        F.max_by("row_count", "attempt").alias("row_count")
+    )
     return ok.groupBy("source_schema").agg(
         F.count(F.lit(1)).alias("table_count"),
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
@@ -98,14 +103,14 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
-def run_log(spark: SparkSession, results: list[TableResult], first_run_id: int, attempt: int = 1) -> DataFrame:
+def run_log(spark: SparkSession, results: list[TableResult], first_run_id: int) -> DataFrame:
     """Results as run-log rows (one per table attempt), the input of the run-history reports.
 
     ``bytes_written`` is the size of the landed folder (NULL for failures).
     """
     rows = [
         (
-            first_run_id + i, r.source_schema, r.source_table, attempt, r.started_at, r.ended_at,
+            first_run_id + i, r.source_schema, r.source_table, r.attempt, r.started_at, r.ended_at,
             r.status, r.format, r.path, r.row_count, r.bytes_written, r.error,
         )
         for i, r in enumerate(results)

@@ -26,9 +26,11 @@ from lakeferry.config import (
     normalize_format,
 )
 from lakeferry.functions.lineage import stamp
+from lakeferry.operators.catalog import publish
 from lakeferry.operators.manifest import FAILED, OK, TableResult, describe_error
 from lakeferry.operators.sinks import land
 from lakeferry.sources.connectors import Connector
+from lakeferry.sources.even import even_predicates
 from lakeferry.sources.reading import ConnectionLimit, discovered_names, read_table, split_ranges
 
 
@@ -48,7 +50,7 @@ def extract_table(
     at: dt.datetime | None = None,
     *,
     refresh: bool = False,
-    split_by: str | None = None,
+    split_by: str | Sequence[str] | None = None,
     num_splits: int = 1,
     folder: str | None = None,
     connections: ConnectionLimit | None = None,
@@ -59,6 +61,8 @@ def extract_table(
     agree; ``at`` pins it.  ``refresh=True`` stages the new snapshot and swaps
     it in only when complete (see ``plans.refresh``); otherwise the directory
     is overwritten in place.  ``folder`` replaces the schema name in the path.
+    Several columns in ``split_by`` give parts of even size although single values
+    of the first hold many rows (see ``sources.even``).
     """
     started = _now()
     tgt = schema_target(source, target)
@@ -67,8 +71,13 @@ def extract_table(
     check_name(table, "table name")
     if split_by is None and table in source.splits:
         split_by, num_splits = source.splits[table]
-    ranges, bounds = split_ranges(spark, source, table, split_by, num_splits) if split_by else (1, None)
-    df = read_table(spark, source, table, split_by=split_by, num_splits=ranges, bounds=bounds)
+    if split_by and not isinstance(split_by, str):
+        predicates = even_predicates(spark, source, table, list(split_by), num_splits)
+        df = source.connector.read_predicates(spark, source.database, table, predicates)
+        ranges, split_by = len(predicates), ", ".join(split_by)
+    else:
+        ranges, bounds = split_ranges(spark, source, table, split_by, num_splits) if split_by else (1, None)
+        df = read_table(spark, source, table, split_by=split_by, num_splits=ranges, bounds=bounds)
     stamped = stamp(df, source.name, table, at)
     with connections.hold(ranges) if connections else nullcontext():
         if refresh:
@@ -196,13 +205,17 @@ JOB_ARGUMENTS = (
     "TABLES_TO_EXTRACT",
 )
 
+#: Arguments that make the job publish what it lands; give both or neither.
+CATALOG_ARGUMENTS = ("PROJECT", "ENVIRONMENT")
+
 
 def parse_job_arguments(args: Mapping[str, str]) -> dict[str, object]:
-    """Check all ten string arguments before anything is read.
+    """Check all string arguments before anything is read.
 
     Raises ``ConfigError`` naming the missing arguments or the bad format.
     """
-    missing = [k for k in JOB_ARGUMENTS if args.get(k) is None]
+    needed = JOB_ARGUMENTS + (CATALOG_ARGUMENTS if any(args.get(k) for k in CATALOG_ARGUMENTS) else ())
+    missing = [k for k in needed if args.get(k) is None or (k in CATALOG_ARGUMENTS and not args[k])]
     if missing:
         raise ConfigError(f"missing job arguments: {missing}")
     fmt = normalize_format(args["TARGET_FORMAT"])
@@ -218,6 +231,8 @@ def parse_job_arguments(args: Mapping[str, str]) -> dict[str, object]:
         "prefix": args["TARGET_PREFIX"],
         "format": fmt,
         "tables": tuple(clean_table_list(args["TABLES_TO_EXTRACT"])),
+        "project": args.get("PROJECT") or None,
+        "environment": args.get("ENVIRONMENT") or None,
     }
 
 
@@ -232,7 +247,10 @@ def run_job_from_arguments(
     ``connect`` receives the parsed arguments (host, port, database and the
     secret reference) and returns ``(connector, user, password)``, so
     credentials come from the caller and never from the arguments.  Tables
-    land under ``<TARGET_BUCKET>/<TARGET_PREFIX>/<table>/``.
+    land under ``<TARGET_BUCKET>/<TARGET_PREFIX>/<table>/``.  With ``PROJECT`` and
+    ``ENVIRONMENT`` each table is published in the schema's catalog database as
+    soon as it has landed, and its result names it (``published_as``).  A table
+    that cannot be published fails and stops the job like one that cannot be read.
     """
     parsed = parse_job_arguments(args)
     connector, user, password = connect(parsed)
@@ -247,4 +265,12 @@ def run_job_from_arguments(
         format=parsed["format"],
     )
     target = Target(parsed["root"], parsed["format"])
-    return extract_schema(spark, source, target, at, folder=parsed["prefix"])
+
+    def publish_landed(result: TableResult) -> None:
+        result.published_as = publish(
+            spark, result.path, result.format, result.source_schema, result.source_table,
+            parsed["project"], parsed["environment"], schema=result.schema,
+        )
+
+    on_landed = publish_landed if parsed["project"] else None
+    return extract_schema(spark, source, target, at, folder=parsed["prefix"], on_landed=on_landed)
