@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
-from lakeferry.operators import quality, splits, tenants
+from lakeferry.operators import quality, reversals, splits, tenants
 from lakeferry.plans.lake import table
 
 LEDGER_COLUMNS = (
@@ -275,3 +275,9 @@ def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate median, p90 and p99 of amounts per database and currency."""
     ledger = table(spark, tables_dir, "src_ledger").select("db_name", "currency", "amount")
     return splits.approx_percentiles(ledger, "amount", ["db_name", "currency"])
+
+
+def settle_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger entries that reversals point at, and whether they still stand once reversed reversals are undone."""
+    ledger = table(spark, tables_dir, "src_ledger").select("db_name", "entry_id", "reversal_of", "status")
+    return reversals.settle_reversals(ledger)
