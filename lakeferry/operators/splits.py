@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def equal_width_plan(df: DataFrame, column: str, n: int, by: str) -> DataFrame:
     """Per ``by`` group: ``n`` equal-width ranges of ``column`` and their row counts.
 
@@ -156,32 +155,17 @@ def hot_values(df: DataFrame, column: str, by: str, min_share: float = 0.015) ->
     return shares.where(F.col("share_estimate") >= min_share).select(by, column, "share_estimate")
 
 
-def approx_distinct(df: DataFrame, columns: list[str], by: str, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct non-null values per group and column (HyperLogLog++).
+def approx_distinct(df: DataFrame, columns: list[str], by: str, lg_size: int = 12) -> DataFrame:
+    """Approximate distinct non-null values per group and column, in one pass.
 
-    The estimates are one small row per group.  Groups whose estimate is
-    below ``exact_below`` are recounted exactly in one more pass (values
-    compared by their canonical text), so small cardinalities are never off.
+    A theta sketch keeps up to ``2 ** lg_size`` hashes of values, compared by their canonical
+    text.  Counts below that are exact; beyond it the standard error is 1 / sqrt(2 ** lg_size), 1.6%.
     """
-    spark = df.sparkSession
-    est = df.groupBy(by).agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns]).collect()
-    rows = {(r[by], c): int(r[c]) for r in est for c in columns}
-    small = {c: sorted({g for (g, col), n in rows.items() if col == c and n < exact_below}, key=str) for c in columns}
-    parts = [
-        df.where(F.col(by).isin(groups)).select(by, F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
-        for c, groups in small.items()
-        if groups
-    ]
-    if parts:
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        for r in union.groupBy(by, "column_name").agg(F.countDistinct("v").alias("n")).collect():
-            rows[(r[by], r["column_name"])] = int(r["n"])
-    field = df.schema[by]
-    return spark.createDataFrame(
-        [(g, c, n) for (g, c), n in rows.items()], f"{by} {field.dataType.simpleString()}, column_name string, estimate bigint"
-    )
+    # Sketches skip empty text, so every value gets a letter in front.
+    sketch = lambda c: F.theta_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_size)
+    wide = df.groupBy(by).agg(*[F.theta_sketch_estimate(sketch(c)).alias(f"n_{i}") for i, c in enumerate(columns)])
+    counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("estimate")) for i, c in enumerate(columns)])
+    return wide.select(by, F.inline(counts))
 
 
 def approx_percentiles(df: DataFrame, value: str, by: list[str], probs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
