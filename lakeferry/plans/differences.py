@@ -9,6 +9,7 @@ so rows that agree never leave it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,7 +172,7 @@ def repair_differences(
     try:
         rows = spark.read.schema(schema).parquet(fresh)
         inside = F.coalesce(F.expr(in_runs(key, runs)), F.lit(False))
-        record = f"{target.root.rstrip('/')}/_repairs/{folder}/{table}/{at.strftime('%Y%m%dT%H%M%S%fZ')}"
+        record = f"{target.root.rstrip('/')}/_repairs/{folder}/{table}/{at.strftime('%Y%m%dT%H%M%SZ')}-{uuid.uuid4().hex[:8]}"
         row_differences(rows, landed.where(inside), key).write.parquet(record)
         found = spark.read.parquet(record)
         if found.isEmpty():
