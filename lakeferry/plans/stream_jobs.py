@@ -19,8 +19,12 @@ from lakeferry.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The files of one table as a stream, whether the table is a folder of files or a single file.
+
+    Spark streams from a single file only if the path is a pattern, hence the brackets.
+    """
     schema = table(spark, tables_dir, name).schema
-    return jobs.file_stream(spark, tables_dir, schema, pattern=f"{name}.parquet")
+    return jobs.file_stream(spark, f"{tables_dir.rstrip('/')}/{name}[.]parquet", schema)
 
 
 def stream_ledger_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

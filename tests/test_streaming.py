@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.operators import versions
+from lakeferry.plans import stream_jobs
 from lakeferry.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -123,3 +124,20 @@ def test_continuous_trigger_returns_a_running_query(spark, scratch):
         assert spark.read.parquet(f"{scratch}/out").count() == 1
     finally:
         query.stop()
+
+
+def _table_of_files(spark, folder, name, rows, schema):
+    """A table stored as a folder with one file for each row."""
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_upserts_read_a_table_of_several_files(spark, scratch):
+    schema = (
+        "_source_schema string, account_id bigint, db_name string, status tinyint, is_active boolean, balance decimal(18,2), "
+        "email string, updated_at timestamp_ntz, deleted_at timestamp_ntz, _batch int, _extraction_ts timestamp"
+    )
+    row = lambda account, day: ("t1", account, "db1", 1, True, None, None, T(2024, 1, day), None, day, T(2024, 1, day, tzinfo=UTC))
+    _table_of_files(spark, scratch, "landed_account_batches", [row(1, 2), row(1, 1), row(2, 1)], schema)
+    got = stream_jobs.stream_account_upserts(spark, scratch).collect()
+    assert sorted((r.account_id, r._batch) for r in got) == [(1, 2), (2, 1)]
