@@ -141,3 +141,9 @@ def test_upserts_read_a_table_of_several_files(spark, scratch):
     _table_of_files(spark, scratch, "landed_account_batches", [row(1, 2), row(1, 1), row(2, 1)], schema)
     got = stream_jobs.stream_account_upserts(spark, scratch).collect()
     assert sorted((r.account_id, r._batch) for r in got) == [(1, 2), (2, 1)]
+
+
+def test_hourly_counts_read_a_table_of_several_files(spark, scratch):
+    rows = [("db1", "insert", T(2024, 1, 1, 10, minute, tzinfo=UTC)) for minute in (1, 2)]
+    _table_of_files(spark, scratch, "src_audit_log", rows, "db_name string, action string, logged_at timestamp")
+    assert [r.events for r in stream_jobs.stream_audit_hourly_counts(spark, scratch).collect()] == [2]
