@@ -147,3 +147,12 @@ def test_hourly_counts_read_a_table_of_several_files(spark, scratch):
     rows = [("db1", "insert", T(2024, 1, 1, 10, minute, tzinfo=UTC)) for minute in (1, 2)]
     _table_of_files(spark, scratch, "src_audit_log", rows, "db_name string, action string, logged_at timestamp")
     assert [r.events for r in stream_jobs.stream_audit_hourly_counts(spark, scratch).collect()] == [2]
+
+
+def test_landing_reads_a_table_of_several_files(spark, scratch):
+    entries = [("db1", entry, 1, None, "memo", None) for entry in (1, 2)]
+    schema = "db_name string, entry_id bigint, account_id bigint, amount decimal(18,2), memo string, updated_at timestamp_ntz"
+    _table_of_files(spark, scratch, "src_ledger", entries, schema)
+    _table_of_files(spark, scratch, "fleet_schemas", [("db1", "tenant_1")], "db_name string, name string")
+    landed = stream_jobs.stream_ledger_landing(spark, scratch).collect()
+    assert sorted((r._source_schema, r.entry_id) for r in landed) == [("tenant_1", 1), ("tenant_1", 2)]
