@@ -156,3 +156,9 @@ def test_landing_reads_a_table_of_several_files(spark, scratch):
     _table_of_files(spark, scratch, "fleet_schemas", [("db1", "tenant_1")], "db_name string, name string")
     landed = stream_jobs.stream_ledger_landing(spark, scratch).collect()
     assert sorted((r._source_schema, r.entry_id) for r in landed) == [("tenant_1", 1), ("tenant_1", 2)]
+
+
+def test_alerts_read_a_table_of_several_files(spark, scratch):
+    attempts = [("s1", T(2024, 1, 1, hour, tzinfo=UTC), "failed") for hour in (1, 2, 3)]
+    _table_of_files(spark, scratch, "run_log", attempts, "source_schema string, started_at timestamp, status string")
+    assert [(r.source_schema, r.failures) for r in stream_jobs.stream_failure_alerts(spark, scratch).collect()] == [("s1", 3)]
