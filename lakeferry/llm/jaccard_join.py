@@ -246,7 +246,7 @@ def _sketch(sets: pa.Array) -> pa.Array:
 
 
 def similar_components(
-    docs: DataFrame, size: int = 5, percent: int = 80, filter_bits: int = repeat_filter.DEFAULT_BITS
+    docs: DataFrame, size: int = 5, percent: int = 80, filter_bits: int | None = None
 ) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable over similar documents.
 
@@ -258,8 +258,10 @@ def similar_components(
     equal documents.  Columns named like the two results are replaced.
 
     Sets are told apart by a 64-bit hash, so among ten billion different texts a few
-    pairs may be taken for equal by chance.
+    pairs may be taken for equal by chance.  ``filter_bits`` sets the size of the
+    Bloom filter of repeated shingles, a power of two; by default it follows the texts.
     """
+    filter_bits = filter_bits or repeat_filter.bits_for(docs)
     sets = _sets(docs, size, percent, filter_bits)
     possible = sets.where("shingles is not null")
     owners = possible.groupBy("set_id").agg(F.min(F.struct("doc_id", "body")).alias("owner"))

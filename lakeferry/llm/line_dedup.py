@@ -44,7 +44,7 @@ def _keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 3, min_chars: int = 20, filter_bits: int = repeat_filter.DEFAULT_BITS
+    docs: DataFrame, min_docs: int = 3, min_chars: int = 20, filter_bits: int | None = None
 ) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``n_lines`` (before) and ``n_dropped``.
 
@@ -54,7 +54,9 @@ def drop_repeated_lines(
     empty line; null stays null.  Rows without a ``doc_id`` lose no line and do
     not count as holders.  Rows that share a ``doc_id`` are cleaned alike.
     Columns named like the two counts are replaced; all others pass through.
+    ``filter_bits`` sets the size of the filter, a power of two; by default it follows the texts.
     """
+    filter_bits = filter_bits or repeat_filter.bits_for(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,11 @@
 Every hash goes to one of ``SEGMENTS`` segments.  Tasks send the distinct
 hashes of each batch to the task that owns the segment; it marks a hash in the
 second filter when the first holds it already.  The second filters of all
-segments come back as one object of fixed size, which is broadcast: its size is
-a parameter and never follows the data.  With more hashes than it was made for,
-more single ones pass as suspects, and callers confirm suspects exactly.
+segments come back as one object, which is broadcast.  ``bits_for`` gives it a
+size that fits the texts, up to ``MOST_BITS``.  The first filters stay in their
+tasks and are ``SPARE`` times as large, so that the second ones fill with
+repeated hashes only.  With more hashes than a filter was made for, more single
+ones pass as suspects, and callers confirm suspects exactly.
 """
 
 from __future__ import annotations
@@ -21,8 +23,14 @@ from pyspark.sql import functions as F
 from lakeferry.llm.tables import small_batches
 
 SEGMENTS = 64
-#: Size of the broadcast filter in bits: 32 MiB.
+#: Size in bits of a broadcast filter whose number of hashes does not follow the texts: 32 MiB.
 DEFAULT_BITS = 1 << 28
+#: Smallest and largest size in bits of a filter made to fit the texts; the largest is 256 MiB, for some 60 GB of text.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 31
+#: Bytes of text for each bit.
+TEXT_BYTES = 32
+#: Bits of the filter of hashes seen once for each bit of the other.
+SPARE = 8
 SCHEMA = "segment int, hashes array<bigint>, repeated array<bigint>"
 
 
@@ -44,6 +52,12 @@ def _set(bits: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bits, (places >> np.uint64(3)).astype(np.int64), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8))
 
 
+def bits_for(texts: DataFrame) -> int:
+    """A size for the filter of repeated hashes of the column ``text``, for about one hash in five words."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (size // TEXT_BYTES).bit_length()))
+
+
 def of_column(df: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
     """A filter of the hashes in the only column of ``df``."""
 
@@ -84,23 +98,23 @@ def batch_rows(hashes: np.ndarray) -> pa.RecordBatch:
 def _merge(bits: int, times: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        found: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, segment in enumerate(batch.column("segment").to_pylist()):
-                if segment not in once:
-                    once[segment] = np.zeros(bits // SEGMENTS // 8, np.uint8)
-                    twice[segment] = np.zeros(bits // SEGMENTS // 8, np.uint8)
+                if segment not in found:
+                    found[segment] = np.zeros(bits // SEGMENTS // 8, np.uint8)
+                    once[segment] = np.zeros(bits * SPARE // SEGMENTS // 8 if times == 2 else 0, np.uint8)
                 hashes = batch.column("hashes")[i].values.to_numpy().view(np.uint64)
-                repeated = batch.column("repeated")[i].values.to_numpy().view(np.uint64)
-                a, b = _places(hashes, bits)
-                seen = _test(once[segment], a) & _test(once[segment], b)
-                for places in (a, b):
-                    _set(twice[segment], places[seen])
-                    _set(once[segment], places)
-                for places in _places(repeated, bits):
-                    _set(twice[segment], places)
-        for segment, found in (twice if times == 2 else once).items():
-            yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "bits": pa.array([found.tobytes()], pa.binary())})
+                if times == 2:
+                    a, b = _places(hashes, bits * SPARE)
+                    seen = _test(once[segment], a) & _test(once[segment], b)
+                    for places in (a, b):
+                        _set(once[segment], places)
+                    hashes = np.append(hashes[seen], batch.column("repeated")[i].values.to_numpy().view(np.uint64))
+                for places in _places(hashes, bits):
+                    _set(found[segment], places)
+        for segment, found_bits in found.items():
+            yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "bits": pa.array([found_bits.tobytes()], pa.binary())})
 
     return run
 

@@ -64,11 +64,13 @@ def _distinct(text: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return anchors[new]
 
 
-def repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int = repeat_filter.DEFAULT_BITS) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int | None = None) -> DataFrame:
     """(doc_id, body, start, length): runs of windows, by word position, that a smaller ``doc_id`` holds too.
 
     ``body`` is the hash of the whole text; it tells rows that share a ``doc_id`` apart.
+    ``filter_bits`` sets the size of the filter, a power of two; by default it follows the texts.
     """
+    filter_bits = filter_bits or repeat_filter.bits_for(docs)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("body"), "text"
     )
@@ -144,7 +146,7 @@ def repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int = repeat_fi
     return whole.unionByName(single)
 
 
-def remove_repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int = repeat_filter.DEFAULT_BITS) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, size: int = 13, filter_bits: int | None = None) -> DataFrame:
     """``docs`` with ``text`` reduced to the words that stay, joined by one space, and ``n_words``, ``n_removed``.
 
     Words are runs of anything but ASCII white space.  A word goes when a window

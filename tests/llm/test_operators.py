@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeferry.llm import (
-    decontamination, jaccard_join, language_id, licenses, line_dedup, packing, quality_rules, sharding, substring_dedup,
-    token_counts,
+    decontamination, jaccard_join, language_id, licenses, line_dedup, packing, quality_rules, repeat_filter, sharding,
+    substring_dedup, token_counts,
 )
 
 SCHEMA = "doc_id long, text string, lang string, size long, N_WORDS string"
@@ -233,6 +233,20 @@ def test_near_copies(docs, texts, empty):
     assert jaccard_join.similar_components(empty, filter_bits=BITS).count() == 0
 
 
+def test_single_hashes_leave_the_filter_of_repeats_empty(spark):
+    def collect(batches):
+        for batch in batches:
+            yield repeat_filter.batch_rows(batch.column(0).to_numpy().view(np.uint64))
+
+    hashes = spark.range(400_000).selectExpr("xxhash64(id) as hash")
+    repeated = hashes.limit(100)
+    rows = hashes.unionByName(repeated).mapInArrow(collect, repeat_filter.SCHEMA)
+    found = repeat_filter.build(rows, bits=1 << 18).value
+    values = lambda df: df.toPandas()["hash"].to_numpy().view(np.uint64)
+    assert repeat_filter.suspects(found, values(repeated)).all()
+    assert repeat_filter.suspects(found, values(hashes)).mean() < 0.1
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(1)
     for size in [4, 5, 8, 12, 16, 21, 27, 40, 90, 400]:
