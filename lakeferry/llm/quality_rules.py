@@ -2,8 +2,9 @@
 
 Fixed rules reject texts that are very short or mostly repeat themselves.  The
 rest are judged by an isolation forest over the same statistics: random splits
-separate unusual documents from the others after few steps.  The path length that
-still counts as ordinary is calibrated on labelled documents.
+separate unusual documents from the others after few steps.  Every document that
+passes the fixed rules helps to grow a tree.  The path length that still counts as
+ordinary is calibrated on all labelled documents.
 """
 
 from __future__ import annotations
@@ -13,20 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm import words
 from lakeferry.llm.tables import put, stored, table
 
-#: Rows that fit the forest and rows that calibrate it, about; both are drawn by id.
-FOREST_ROWS = 20_000
-LABELLED_ROWS = 50_000
 TREES = 100
+#: Rows of each tree in a small corpus, about, where a document grows several trees; in a larger one it grows one.
 TREE_ROWS = 256
 DEPTH = 8
 #: Share of good labelled documents that the calibration may give up.
 LOST = 0.005
+FEATURES = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _LINE = np.arange(256) != 0x0A
@@ -73,14 +73,15 @@ class Forest:
     cut: np.ndarray
     depth: np.ndarray
 
+    def node(self, tree: np.ndarray | int, rows: np.ndarray, level: int = DEPTH) -> np.ndarray:
+        """The node of ``tree`` (one for all rows, or one for each) that every row reaches at ``level``."""
+        node = np.zeros(len(rows), np.int64)
+        for _ in range(level):
+            node = 2 * node + 1 + (rows[np.arange(len(rows)), self.feature[tree, node]] >= self.cut[tree, node])
+        return node
+
     def path_length(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows))
-        for feature, cut, depth in zip(self.feature, self.cut, self.depth):
-            node = np.zeros(len(rows), np.int64)
-            for _ in range(DEPTH):
-                node = 2 * node + 1 + (rows[np.arange(len(rows)), feature[node]] >= cut[node])
-            total += depth[node]
-        return total / len(self.feature)
+        return sum(self.depth[tree, self.node(tree, rows)] for tree in range(TREES)) / TREES
 
 
 def _below(n: int) -> float:
@@ -88,35 +89,43 @@ def _below(n: int) -> float:
     return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def grow_forest(rows: np.ndarray, seed: int = 7) -> Forest:
-    """Random splits over random parts of ``rows``; a node that cannot be split passes its rows on unchanged."""
-    draw, size = np.random.default_rng(seed), 2 ** (DEPTH + 1) - 1
-    feature, cut, depth = np.zeros((TREES, size), np.int64), np.full((TREES, size), -np.inf), np.zeros((TREES, size))
-    for tree in range(TREES):
-        waiting = [(0, 0, draw.permutation(len(rows))[:TREE_ROWS], 0)]
-        while waiting:
-            node, level, own, steps = waiting.pop()
-            if level == DEPTH:
-                depth[tree, node] = steps + _below(len(own))
-                continue
-            low, high = rows[own].min(0), rows[own].max(0)
-            useful = np.flatnonzero(high > low)
-            if len(own) < 2 or not len(useful):  # the cut below every value sends all rows to the right
-                waiting.append((2 * node + 2, level + 1, own, steps))
-                continue
-            feature[tree, node] = f = draw.choice(useful)
-            cut[tree, node] = at = draw.uniform(low[f], high[f])
-            right = rows[own, f] >= at
-            if right.all():
-                cut[tree, node] = -np.inf
-                waiting.append((2 * node + 2, level + 1, own, steps))
-            else:
-                waiting += [(2 * node + 1, level + 1, own[~right], steps + 1), (2 * node + 2, level + 1, own[right], steps + 1)]
-    return Forest(feature, cut, depth)
-
+def grow_forest(rows: DataFrame, seed: int = 7) -> Forest:
+    """Random splits of all ``rows`` (doc_id, statistics), which are dealt to the trees.
 
-def _part(rows: int, wanted: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000 * wanted / max(rows, 1))
+    Spark finds the range of every feature in each node, level by level; only these ranges
+    reach the driver.  A node that cannot be split passes its rows on unchanged.
+    """
+    size = 2 ** (DEPTH + 1) - 1
+    forest = Forest(np.zeros((TREES, size), np.int64), np.full((TREES, size), -np.inf), np.zeros((TREES, size)))
+    each = min(TREES, -(-TREES * TREE_ROWS // max(1, rows.count())))
+    first = F.pmod(F.xxhash64("doc_id", *STATISTICS), F.lit(TREES))
+    trees = F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda i: F.pmod(first + i * (TREES // each), F.lit(TREES)))
+    dealt = rows.select(F.explode(trees).alias("tree"), *STATISTICS)
+    draw, steps = np.random.default_rng(seed), np.zeros((TREES, size), np.int64)
+    for level in range(DEPTH + 1):
+
+        @F.arrow_udf("node int, features array<double>")
+        def place(tree: pa.Array, *columns: pa.Array) -> pa.Array:
+            features = _features([c.to_numpy() for c in columns])
+            node = forest.node(tree.to_numpy(), features, level)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(features.reshape(-1)), features.shape[1])
+            return pa.StructArray.from_arrays([pa.array(node.astype(np.int32)), lists.cast(pa.list_(pa.float64()))], ["node", "features"])
+
+        placed = dealt.select("tree", place("tree", *STATISTICS).alias("at")).select("tree", "at.node", "at.features")
+        ranges = [f(F.col("features")[i]) for f in (F.min, F.max) for i in range(FEATURES)]
+        nodes = placed.groupBy("tree", "node").agg(F.count("*").alias("n"), F.array(*ranges).alias("ranges")).collect()
+        for tree, node, n, found in sorted(map(tuple, nodes)):
+            low, high = np.array(found).reshape(2, FEATURES)
+            useful = np.flatnonzero(high > low)
+            if level == DEPTH:
+                forest.depth[tree, node] = steps[tree, node] + _below(n)
+            elif len(useful):
+                forest.feature[tree, node] = f = draw.choice(useful)
+                forest.cut[tree, node] = high[f] - draw.random() * (high[f] - low[f])
+                steps[tree, [2 * node + 1, 2 * node + 2]] = steps[tree, node] + 1
+            else:  # the cut below every value sends all rows to the right
+                steps[tree, 2 * node + 2] = steps[tree, node]
+    return forest
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -138,26 +147,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(measure, schema)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(measured.withColumn("base_failed", failed), "text-statistics")
-    passed = measured.where("not base_failed")
-
-    def features(rows: DataFrame) -> np.ndarray:
-        found = rows.select(*STATISTICS).toPandas()
-        return _features([found[c].to_numpy() for c in STATISTICS])
-
-    sample = features(passed.where(_part(passed.count(), FOREST_ROWS)))
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = passed.join(good.where(_part(good.count(), LABELLED_ROWS)), "doc_id", "left_semi")
-    forest = grow_forest(sample) if len(sample) else None
-    known = features(good) if forest else np.zeros((0, 5))
-    least = float(np.quantile(forest.path_length(known), LOST)) if len(known) else 0.0
+    forest = grow_forest(measured.where("not base_failed"))
 
     @F.arrow_udf("double")
     def path_length(*columns: pa.Array) -> pa.Array:
-        rows = _features([c.to_numpy() for c in columns])
-        return pa.array(forest.path_length(rows) if forest else np.zeros(len(rows)))
+        return pa.array(forest.path_length(_features([c.to_numpy() for c in columns])))
 
-    judged = put(measured, path_length=path_length(*STATISTICS))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= least))
+    judged = stored(put(measured, path_length=path_length(*STATISTICS)), "path-lengths")
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    known = judged.where("not base_failed").join(good, "doc_id", "left_semi").select("path_length")
+    least = known.orderBy("path_length").offset(int(known.count() * LOST)).first()
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= F.lit(least[0] if least else 0.0)))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,6 +125,12 @@ def test_quality_rules(spark, docs, texts, empty):
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (10, 10, 2, 1, 6)
 
 
+def test_every_document_grows_a_tree(spark):
+    rows = spark.range(30_000).selectExpr("id as doc_id", *(f"if(id = 12345, 900L, 100L) as {c}" for c in quality_rules.STATISTICS))
+    forest = quality_rules.grow_forest(rows)
+    assert (forest.cut[:, 0] > -np.inf).sum() == 1
+
+
 def test_language_mixture(spark, empty):
     english, german = "the house and the garden are over there with them ", "das haus und der garten sind dort drüben bei ihnen "
     rows = [(i, (english, german)[i % 2] * 5, ("en", "de")[i % 2]) for i in range(12)]
