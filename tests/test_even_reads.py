@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.config import Source, Target
 from lakeferry.plans.extract import extract_table
@@ -41,6 +42,14 @@ def test_parts_are_even_and_complete(spark, name):
     assert max(sizes) <= math.ceil(len(rows) / 8)
 
 
+def test_each_part_is_one_task_and_files_are_read_once(spark, scratch):
+    spark.createDataFrame(TABLES["one hot account"], SCHEMA).write.parquet(scratch)
+    got = read_evenly(spark, source_of(spark.read.parquet(scratch)), "ledger", ["account_id", "entry_id"], 8, "part")
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    tasks = got.select("part", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.part for r in tasks}) == len({r.task for r in tasks}) == len(tasks) == 8
+
+
 def test_rows_that_arrive_after_planning_are_read_once(spark):
     planned = source_of(spark.createDataFrame(TABLES["one hot account"], SCHEMA))
     predicates = even_predicates(spark, planned, "ledger", ["account_id", "entry_id"], 8)
