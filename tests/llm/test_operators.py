@@ -253,6 +253,12 @@ def test_single_hashes_leave_the_filter_of_repeats_empty(spark):
     assert repeat_filter.suspects(found, values(hashes)).mean() < 0.1
 
 
+def test_filter_size_follows_the_texts(spark):
+    texts = spark.range(1000).selectExpr("repeat('word ', 20000) as text")
+    assert repeat_filter.bits_for(texts.limit(0)) == repeat_filter.LEAST_BITS
+    assert repeat_filter.bits_for(texts) == 1 << 22
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(1)
     for size in [4, 5, 8, 12, 16, 21, 27, 40, 90, 400]:
