@@ -132,20 +132,25 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFra
 
     schema = "doc_id long, body long, shingle long, place int, before int, around array<bigint>"
 
-    @F.arrow_udf("start int, length int")
-    def compare(place: pa.Array, before: pa.Array, around: pa.Array, at: pa.Array, size: pa.Array, own: pa.Array) -> pa.Array:
-        starts, lengths = [], []
-        for p, b, text, a, n, item in zip(*(x.to_pylist() for x in (place, before, around, at, size, own))):
-            same = [
-                s for s in range(len(item) - n + 1) if b - a + s >= 0 and text[b - a + s : b - a + s + n] == item[s : s + n]
-            ]
-            starts.append(p - a + same[0] if same else None)
-            lengths.append(same[-1] - same[0] + n if same else None)
-        return pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(lengths, pa.int32())], ["start", "length"])
-
-    joined = texts.where("text is not null").mapInArrow(occurrences, schema).join(prefixes, "shingle")
-    found = joined.withColumn("span", compare("place", "before", "around", "at", "size", "words"))
-    return found.where("span.start is not null").select("doc_id", "body", "item_id", "span.start", "span.length")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, lengths = [], [], []
+            columns = (batch.column(c).to_pylist() for c in ("place", "before", "around", "at", "size", "words"))
+            for row, (p, b, text, a, n, item) in enumerate(zip(*columns)):
+                same = [
+                    s for s in range(len(item) - n + 1) if b - a + s >= 0 and text[b - a + s : b - a + s + n] == item[s : s + n]
+                ]
+                if same:
+                    rows.append(row)
+                    starts.append(p - a + same[0])
+                    lengths.append(same[-1] - same[0] + n)
+            found = batch.select(["doc_id", "body", "item_id"]).take(pa.array(rows, pa.int64()))
+            columns = [*found.columns, pa.array(starts, pa.int32()), pa.array(lengths, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "body", "item_id", "start", "length"])
+
+    # Stored, so that no task needs two Python workers at once.
+    candidates = stored(texts.where("text is not null").mapInArrow(occurrences, schema).join(prefixes, "shingle"), "passage-candidates")
+    return candidates.mapInArrow(compare, "doc_id long, body long, item_id string, start int, length int")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -171,19 +176,20 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
         sizes = []
         for own in spans.to_pylist():
             total = end = 0
-            for start, stop in sorted((x["start"], x["start"] + x["length"]) for x in own or ()):
+            for start, stop in sorted((x["start"], x["start"] + x["length"]) for x in own):
                 total += max(0, stop - max(start, end))
                 end = max(end, stop)
             sizes.append(total)
         return pa.array(sizes, pa.int64())
 
+    marks = stored(spans.select("_id", "_body", "_items", size_of_union("_spans").alias("_hit")), "benchmark-hits")
     counted = docs.withColumns({"_n": count_words("text"), "_own": F.xxhash64("text")})
-    joined = counted.join(spans, counted["doc_id"].eqNullSafe(spans["_id"]) & (F.col("_own") == F.col("_body")), "left")
+    joined = counted.join(marks, counted["doc_id"].eqNullSafe(marks["_id"]) & (F.col("_own") == F.col("_body")), "left")
     result = put(
-        joined, n_words=F.col("_n"), n_hit=size_of_union("_spans"),
+        joined, n_words=F.col("_n"), n_hit=F.coalesce("_hit", F.lit(0).cast("long")),
         item_ids=F.coalesce("_items", F.array().cast("array<string>")), contaminated=F.col("_id").isNotNull() | F.col("_items").isNotNull(),
     )
-    return result.drop("_n", "_own", "_id", "_body", "_spans", "_items")
+    return result.drop("_n", "_own", "_id", "_body", "_items", "_hit")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeferry.llm import repeat_filter, words
 from lakeferry.llm.components import connected
@@ -184,11 +184,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(high, "high").join(low, "low").where(similar).select("high", "low")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of the set ids that are similar to another set."""
+def _links(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
+    """(node, root) of the set ids that are similar to another set; of the rows of a set, only a ``holder`` in ``chosen`` counts."""
+    sets = repeat_filter.keep(holders, "holder", chosen)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeat_filter.members(batches, "holder", chosen):
             lists, ids = batch.column("shingles"), batch.column("set_id").to_numpy()
             for start in range(0, len(lists), 256):
                 part = lists[start : start + 256]
@@ -198,7 +199,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     order = Window.partitionBy("signature").orderBy("set_id")
     shared = (
-        sets.select("set_id", "shingles").mapInArrow(sign, "signature long, set_id long")
+        holders.mapInArrow(sign, "signature long, set_id long")
         .withColumn("first", F.first("set_id").over(order))
         .withColumn("next", F.last("set_id").over(order.rowsBetween(0, 1)))
         .where("first < set_id or next > set_id")
@@ -219,7 +220,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     groups = groups.select("signature", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     groups = stored(groups, "rooted-signatures")
     mixed = groups.groupBy("signature").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("signature")
-    sketches = stored(sets.select("set_id", F.size("shingles").alias("n"), _sketch("shingles").alias("sketch")), "set-sketches")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in repeat_filter.members(batches, "holder", chosen):
+            lists = batch.column("shingles")
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), lists.value_lengths(), _sketches(lists)], ["set_id", "n", "sketch"])
+
+    sketches = stored(holders.mapInArrow(sketch, "set_id long, n int, sketch array<bigint>"), "set-sketches")
     here = stored(groups.join(mixed, "signature", "left_semi").join(sketches, "set_id"), "open-signatures")
     other = here.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "sketch")))
     bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -234,8 +241,7 @@ def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return stored(pairs.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "candidate-pairs")
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _sketch(sets: pa.Array) -> pa.Array:
+def _sketches(sets: pa.Array) -> pa.Array:
     """One bit for each of 64 * ``SKETCH_WORDS`` parts of the domain: whether it holds an odd number of the set's shingles."""
     parts = 64 * SKETCH_WORDS
     lengths = sets.value_lengths().fill_null(0).to_numpy()
@@ -266,9 +272,8 @@ def similar_components(
     possible = sets.where("shingles is not null")
     owners = possible.groupBy("set_id").agg(F.min(F.struct("doc_id", "body")).alias("owner"))
     owner_hashes = owners.select(F.xxhash64("set_id", "owner.doc_id", "owner.body"))
-    unique = possible.withColumn("holder", F.xxhash64("set_id", "doc_id", "body"))
-    unique = repeat_filter.keep(unique, "holder", repeat_filter.of_column(owner_hashes, filter_bits // 4))
-    roots = _links(unique.select("set_id", "shingles"), percent)
+    holders = possible.select("set_id", "shingles", F.xxhash64("set_id", "doc_id", "body").alias("holder"))
+    roots = _links(holders, repeat_filter.of_column(owner_hashes, filter_bits // 4), percent)
     members = sets.drop("shingles").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "set_id")), "members")
     names = stored(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-names")

@@ -78,6 +78,12 @@ def keep(df: DataFrame, column: str, found: Broadcast) -> DataFrame:
     return df.where(member(column))
 
 
+def members(batches: Iterator[pa.RecordBatch], column: str, found: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Like ``keep``, for a function that already has the rows in Python: a second Python step would take a second worker for each task."""
+    for batch in batches:
+        yield batch.filter(pa.array(suspects(found.value, batch.column(column).to_numpy().view(np.uint64))))
+
+
 def batch_rows(hashes: np.ndarray) -> pa.RecordBatch:
     """Rows of ``SCHEMA`` for the hashes of one batch; a hash given twice is a repeat already."""
     values, counts = np.unique(hashes, return_counts=True)

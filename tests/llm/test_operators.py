@@ -239,6 +239,30 @@ def test_near_copies(docs, texts, empty):
     assert jaccard_join.similar_components(empty, filter_bits=BITS).count() == 0
 
 
+def python_workers(df) -> int:
+    """The most Python steps of a plan that run in one task, where each has a worker of its own."""
+    most, above = 0, []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        name = line.lstrip(" :+-*(0123456789)")
+        above = [(depth, steps) for depth, steps in above if depth < len(line) - len(line.lstrip(" :+-"))]
+        steps = 0 if "Exchange" in name.split()[0] else (above[-1][1] if above else 0) + name.startswith(("ArrowEvalPython", "MapInArrow"))
+        above.append((len(line) - len(line.lstrip(" :+-")), steps))
+        most = max(most, steps)
+    return most
+
+
+def test_tasks_need_one_python_worker(spark, docs, monkeypatch):
+    """Workers stay alive and keep their memory, so a second one for each task costs every later job of an executor."""
+    found = []
+    for module in (jaccard_join, decontamination):
+        plain = module.stored
+        monkeypatch.setattr(module, "stored", lambda df, label, plain=plain: found.append((label, python_workers(df))) or plain(df, label))
+    items = spark.createDataFrame([("a", "one two")], "item_id string, text string")
+    for result in (jaccard_join.similar_components(docs, filter_bits=BITS), decontamination.mark_contaminated(docs, items)):
+        found.append(("result", python_workers(result)))
+    assert max(n for _, n in found) == 1, found
+
+
 def test_single_hashes_leave_the_filter_of_repeats_empty(spark):
     def collect(batches):
         for batch in batches:
