@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm import repeat_filter, words
 from lakeferry.llm.components import connected
-from lakeferry.llm.tables import put, stored, table
+from lakeferry.llm.tables import put, short_lived_shuffles, stored, table, temporary_tables
 
 #: Share of the shingle domain that the filter of repeated shingles covers.
 SAMPLED = 0.3
@@ -184,9 +184,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(high, "high").join(low, "low").where(similar).select("high", "low")
 
 
-def _links(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
-    """(node, root) of the set ids that are similar to another set; of the rows of a set, only a ``holder`` in ``chosen`` counts."""
-    sets = repeat_filter.keep(holders, "holder", chosen)
+def _shared_signatures(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
+    """(set_id, signature, company, root) of signatures that several sets share; company: with how many sets a set shares them."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in repeat_filter.members(batches, "holder", chosen):
@@ -205,20 +204,27 @@ def _links(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
         .where("first < set_id or next > set_id")
         .select("signature", "set_id")
     )
-    shared = stored(shared, "shared-signatures")
-    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
-    company = shared.join(sizes, "signature").groupBy("set_id").agg(F.sum("n").alias("company"))
-    groups = stored(shared.join(company, "set_id").withColumn("root", F.col("set_id")), "shared-signatures")
-
-    best = F.struct((-F.col("company")).alias("rank"), "set_id", "root")
-    centres = stored(groups.groupBy("signature").agg(F.min(best).alias("centre")), "signature-centres")
-    pairs = groups.join(centres, "signature").where("root <> centre.root").groupBy("set_id").agg(F.min("centre").alias("centre"))
-    first = _confirmed(_ordered(pairs, "set_id", "centre.set_id"), sets, percent)
-    first = stored(first, "similar-pairs")
-    roots = stored(connected(first), "set-roots").withColumnRenamed("node", "set_id")
-
-    groups = groups.select("signature", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    groups = stored(groups, "rooted-signatures")
+    with temporary_tables(holders.sparkSession, "signature-groups"):
+        shared = stored(shared, "shared-signatures")
+        sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+        company = shared.join(sizes, "signature").groupBy("set_id").agg(F.sum("n").alias("company"))
+        return stored(shared.join(company, "set_id").withColumn("root", F.col("set_id")), "signature-groups")
+
+
+def _links(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
+    """(node, root) of the set ids that are similar to another set; of the rows of a set, only a ``holder`` in ``chosen`` counts."""
+    sets = repeat_filter.keep(holders, "holder", chosen)
+
+    with temporary_tables(holders.sparkSession, "similar-pairs", "rooted-signatures"):
+        groups = _shared_signatures(holders, chosen, percent)
+        best = F.struct((-F.col("company")).alias("rank"), "set_id", "root")
+        centres = stored(groups.groupBy("signature").agg(F.min(best).alias("centre")), "signature-centres")
+        pairs = groups.join(centres, "signature").where("root <> centre.root").groupBy("set_id").agg(F.min("centre").alias("centre"))
+        first = _confirmed(_ordered(pairs, "set_id", "centre.set_id"), sets, percent)
+        first = stored(first, "similar-pairs")
+        roots = stored(connected(first), "set-roots").withColumnRenamed("node", "set_id")
+        groups = groups.select("signature", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        groups = stored(groups, "rooted-signatures")
     mixed = groups.groupBy("signature").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("signature")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,12 +234,13 @@ def _links(holders: DataFrame, chosen: Broadcast, percent: int) -> DataFrame:
 
     sketches = stored(holders.mapInArrow(sketch, "set_id long, n int, sketch array<bigint>"), "set-sketches")
     here = stored(groups.join(mixed, "signature", "left_semi").join(sketches, "set_id"), "open-signatures")
-    other = here.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "sketch")))
-    bits = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    near = bits * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
-    same = here["signature"] == other["signature"]
-    pairs = here.join(other, same & (F.col("set_id") > F.col("other_set_id")) & (F.col("root") != F.col("other_root")) & near)
-    rest = _confirmed(_ordered(pairs, "set_id", "other_set_id"), sets, percent)
+    # Both sides have the same columns under the same names, so Spark shuffles them once.
+    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
+    bits = sum((F.bit_count(a("sketch")[i].bitwiseXOR(b("sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    near = bits * (100 + percent) <= (a("n") + b("n")) * (100 - percent)
+    apart = (a("set_id") > b("set_id")) & (a("root") != b("root"))
+    pairs = here.alias("a").join(here.alias("b"), (a("signature") == b("signature")) & apart & near)
+    rest = _confirmed(_ordered(pairs, "a.set_id", "b.set_id"), sets, percent)
     return stored(connected(first.unionByName(rest)), "set-roots")
 
 
@@ -267,23 +274,31 @@ def similar_components(
     pairs may be taken for equal by chance.  ``filter_bits`` sets the size of the
     Bloom filter of repeated shingles, a power of two; by default it follows the texts.
     """
-    filter_bits = filter_bits or repeat_filter.bits_for(docs)
+    with temporary_tables(docs.sparkSession, "components"), short_lived_shuffles(docs.sparkSession):
+        named = stored(_components(docs, size, percent, filter_bits or repeat_filter.bits_for(docs)), "components")
+    # The hash is a column of its own, so that texts the caller does not select are not shuffled.
+    hashed = docs.withColumn("_own", F.xxhash64("text"))
+    joined = hashed.join(named, hashed["doc_id"].eqNullSafe(named["_id"]) & (hashed["_own"] == named["_body"]), "left")
+    return put(joined, n_shingles=F.col("_n"), component_id=F.col("_component")).drop("_own", "_id", "_body", "_n", "_component")
+
+
+def _components(docs: DataFrame, size: int, percent: int, filter_bits: int) -> DataFrame:
+    """(_id, _body, _n, _component) of each different document."""
     sets = _sets(docs, size, percent, filter_bits)
     possible = sets.where("shingles is not null")
     owners = possible.groupBy("set_id").agg(F.min(F.struct("doc_id", "body")).alias("owner"))
     owner_hashes = owners.select(F.xxhash64("set_id", "owner.doc_id", "owner.body"))
     holders = possible.select("set_id", "shingles", F.xxhash64("set_id", "doc_id", "body").alias("holder"))
-    roots = _links(holders, repeat_filter.of_column(owner_hashes, filter_bits // 4), percent)
+    chosen = repeat_filter.of_column(owner_hashes, filter_bits // 4)
+    with temporary_tables(docs.sparkSession, "set-roots"):
+        roots = _links(holders, chosen, percent)
     members = sets.drop("shingles").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "set_id")), "members")
     names = stored(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-names")
-    named = members.join(names, "root", "left").select(
+    return members.join(names, "root", "left").select(
         F.col("doc_id").alias("_id"), F.col("body").alias("_body"), F.col("n_shingles").alias("_n"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("_component"),
-    )
-    own = F.xxhash64(docs["text"])
-    joined = docs.join(named.distinct(), docs["doc_id"].eqNullSafe(named["_id"]) & (own == named["_body"]), "left")
-    return put(joined, n_shingles=F.col("_n"), component_id=F.col("_component")).drop("_id", "_body", "_n", "_component")
+    ).distinct()
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.tables import small_batches
+from lakeferry.llm.tables import short_lived_shuffles, small_batches
 
 SEGMENTS = 64
 #: Size in bits of a broadcast filter whose number of hashes does not follow the texts: 32 MiB.
@@ -127,10 +127,9 @@ def _merge(bits: int, times: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 def build(hash_rows: DataFrame, bits: int = DEFAULT_BITS, times: int = 2) -> Broadcast:
     """The filter of hashes seen ``times`` (1 or 2) or more, from rows made by ``batch_rows``; ``bits`` is a power of two."""
-    merged = hash_rows.repartition(SEGMENTS, "segment").mapInArrow(_merge(bits, times), "segment int, bits binary")
     found = np.zeros((SEGMENTS, bits // SEGMENTS // 8), np.uint8)
-    with small_batches(hash_rows.sparkSession):
-        rows = merged.collect()
+    with small_batches(hash_rows.sparkSession), short_lived_shuffles(hash_rows.sparkSession):
+        rows = hash_rows.repartition(SEGMENTS, "segment").mapInArrow(_merge(bits, times), "segment int, bits binary").collect()
     for row in rows:
         found[row.segment] = np.frombuffer(row.bits, np.uint8)
     return hash_rows.sparkSession.sparkContext.broadcast(found)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 import zlib
 from itertools import combinations
 
@@ -14,10 +15,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lakeferry import storage
 from lakeferry.llm import (
     decontamination, jaccard_join, language_id, licenses, line_dedup, packing, quality_rules, repeat_filter, sharding,
     substring_dedup, token_counts,
 )
+from lakeferry.llm.tables import stored, temporary_tables
 
 SCHEMA = "doc_id long, text string, lang string, size long, N_WORDS string"
 BITS = 1 << 20
@@ -239,6 +242,37 @@ def test_near_copies(docs, texts, empty):
     assert jaccard_join.similar_components(empty, filter_bits=BITS).count() == 0
 
 
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+
+def test_near_copies_free_the_disk(spark, docs):
+    """Of all steps only the small result stays, and texts nobody selects are not shuffled for it."""
+    files, folders = shuffle_files(spark), set(storage.list_dirs(spark, storage.shared_dir(spark)))
+    found = jaccard_join.similar_components(docs, filter_bits=BITS).select("doc_id", "n_shingles", "component_id")
+    left = set(storage.list_dirs(spark, storage.shared_dir(spark))) - folders
+    assert [name.rpartition("-")[0] for name in left] == ["components"]
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - files
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert len(joins) == 1 and "text" not in joins[0]
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    before = set(storage.list_dirs(spark, storage.shared_dir(spark)))
+    tables = lambda: {name.rpartition("-")[0] for name in set(storage.list_dirs(spark, storage.shared_dir(spark))) - before}
+    with temporary_tables(spark, "result"):
+        with temporary_tables(spark, "handed-on"):
+            handed_on = stored(stored(spark.range(3), "inner"), "handed-on")
+            assert tables() == {"inner", "handed-on"}
+        assert tables() == {"handed-on"}
+        result = stored(handed_on, "result")
+    assert tables() == {"result"} and result.count() == 3
+
+
 def python_workers(df) -> int:
     """The most Python steps of a plan that run in one task, where each has a worker of its own."""
     most, above = 0, []
