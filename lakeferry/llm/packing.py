@@ -10,15 +10,19 @@ meet documents of other partitions and are packed again, as long as that saves s
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeferry.llm.tables import stored, table
 
@@ -27,40 +31,67 @@ ROUNDS = 4
 #: Emptiest sequences that a partition gives up for each one above its bound.
 GIVEN_UP = 8
 CACHED_WORDS = 500_000
+#: Words that normal form C leaves as they are; U+0130 is left out, as its lower case is two characters.
+_LATIN = re.compile("[^\u0130\u0180-\U0010ffff]*")
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+#: Parts of such words, in lower case, that are encoded apart.
+_PIECE = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^\x85\xa0{_LETTERS}{_DIGITS}]+")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, part int, excess int"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
-    """Ids of words as packed bytes, for tokenizers that ignore case, drop white space and split letters from punctuation."""
+    """Ids of words as packed bytes, for byte-level tokenizers that ignore case, drop white space and split letters, digits and marks."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only: a single piece
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
-        elif word[-1:] in (b".", b",") and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
+        self.model = self.tokenizer.model
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0x180)}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = self.encode(word.lower())
+        elif (word.isascii() or _LATIN.fullmatch(word)) and not self.added.search(word):
+            pieces = _PIECE.findall(word.lower())
+            ids = self.encode(word.translate(self.as_bytes)) if pieces == [word] else b"".join(map(self.__getitem__, pieces))
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        ids = np.array(ids, "<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) < 100:
+            self[word] = ids
         return ids
 
+    def encode(self, piece: str) -> bytes:
+        """Merge a single piece, without the tokenizer's normalizer and splitter, which take longer than the merging."""
+        return _packed([token.id for token in self.model.tokenize(piece)])
+
 
 _loaded: dict[str, WordIds] = {}
 
 
-def token_ids(text: str | None, path: str) -> bytes:
-    """The ids of a text, each as four little-endian bytes, then id 0."""
+def token_ids(texts: pa.Array, path: str) -> pa.Array:
+    """The ids of each text, each as four little-endian bytes; every different word is looked up once."""
     if path not in _loaded:
         _loaded[path] = WordIds(path)
-    return b"".join(map(_loaded[path].__getitem__, (text or "").encode().split())) + bytes(4)
+    known = _loaded[path]
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    found = words.flatten().dictionary_encode()
+    different = found.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(map(known.__getitem__, different), pa.large_binary())
+    if len(known) >= CACHED_WORDS:  # the words of these texts are the likeliest to come again
+        recent = {word: known[word] for word in different[: CACHED_WORDS // 2] if word in known}
+        known.clear()
+        known.update(recent)
+    by_text = pa.LargeListArray.from_arrays(words.offsets.cast(pa.int64()), ids.take(found.indices))
+    return pc.binary_join(by_text, pa.scalar(b"", ids.type))
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -110,8 +141,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = token_ids(text, tokenizer)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), tokenizer).to_pylist()):
+                ids += bytes(4)
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -11,6 +11,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -188,6 +189,28 @@ def test_packing_is_a_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_token_ids_of_odd_words():
+    path = tokenizer("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    draw = random.Random(8)
+    # Made-up texts: every character up to U+024F inside a word, special strings, and random marks between letters.
+    odd = [f"{chr(c)} a{chr(c)}B {chr(c)}'s 1{chr(c)}{chr(c)}" for c in range(1, 0x250)]
+    odd += ["", " \n", "x<|endoftext|>y <|ENDOFTEXT|>", "DON'T ''s 'll'd", "Σας ΟΔΟΣ e\u0301 中文", "w" * 300]
+    odd += ["".join(draw.choices("abstdmleLV'''.,-_<|> \t\n019é²ªİß\x85\xa0\x1c’\u0301", k=12)) for _ in range(3000)]
+    found = packing.token_ids(pa.array([*odd, None]), path).to_pylist()
+    for text, ids in zip([*odd, ""], found, strict=True):
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert ids == struct.pack(f"<{len(expected)}I", *expected), text
+
+
+def test_latin_words_need_no_normalizer():
+    known = packing.WordIds(tokenizer("word_bpe_49k.json"))
+    plain, known.tokenizer = known.tokenizer, None
+    for word in ("Plain", "accentuée", "Łódź,", "marks!?", "it's", "(1990)"):
+        expected = plain.encode(word, add_special_tokens=False).ids
+        assert known[word] == struct.pack(f"<{len(expected)}I", *expected)
+
+
 def test_lower_bound_and_best_fit():
     draw = np.random.default_rng(3)
     for _ in range(30):
